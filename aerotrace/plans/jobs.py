@@ -11,9 +11,13 @@ partitioned tables or streams.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerotrace.operators import cotravel, groups, itinerary, legs as leg_ops, register, traffic
-from aerotrace.sources import tables
+from aerotrace.operators import (cotravel, groups, ingest, itinerary, legs as leg_ops,
+                                 register, traffic)
+from aerotrace.plans import reports
+from aerotrace.session import scratch_path
+from aerotrace.sources import csv_files, inbound, tables
 
 JAN_APR = ("2017-01-01", "2017-04-30", 6)
 AUG_DEC = ("2017-08-01", "2017-12-31", 8)
@@ -249,3 +253,73 @@ def route_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_first_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itinerary.route_first_visits(tables.read_travel_routes(spark, tables_dir))
+
+
+# ---- delivered files -----------------------------------------------------
+
+def _inbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_inbound_lines(spark, tables_dir)
+
+
+def ingest_leg_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inbound.parse_leg_lines(_inbound(spark, tables_dir))
+
+
+def ingest_passenger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inbound.parse_passenger_lines(_inbound(spark, tables_dir))
+
+
+def inbound_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the deliveries into three fresh tables and return the rejects table."""
+    out = scratch_path(spark, "inbound-load")
+    ingest.load_inbound(_inbound(spark, tables_dir), f"{out}/legs", f"{out}/passengers",
+                        f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def merge_inbound_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.new_legs(inbound.parse_leg_lines(_inbound(spark, tables_dir)),
+                           _legs(spark, tables_dir))
+
+
+def upsert_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the merged register to a fresh table and return it."""
+    merged = ingest.upsert_passengers(
+        tables.read_passengers(spark, tables_dir),
+        inbound.parse_passenger_lines(_inbound(spark, tables_dir)))
+    out = scratch_path(spark, "register")
+    ingest.write_register(merged, out)
+    return spark.read.parquet(out)
+
+
+# ---- report files --------------------------------------------------------
+
+def _six(spark: SparkSession, tables_dir: str, variant: str) -> DataFrame:
+    legs, passengers = _both(spark, tables_dir)
+    return reports.run_reports(legs, passengers, scratch_path(spark, f"reports-{variant}"),
+                               reports.VARIANTS[variant])
+
+
+def six_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _six(spark, tables_dir, "default")
+
+
+def six_reports_loop_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _six(spark, tables_dir, "loop")
+
+
+def six_reports_dataframe_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _six(spark, tables_dir, "dataframe")
+
+
+def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the frequent-flyer report as CSV and read it back by header name."""
+    out = scratch_path(spark, "top-flyers")
+    csv_files.write_report(top_flyers(spark, tables_dir), out,
+                           ["Passenger ID", "Number of Flights", "First Name", "Last Name"],
+                           [F.desc("n_flights"), F.asc("passenger_id")], single_file=True)
+    return csv_files.read_report(
+        spark, out, {"Passenger ID": "passenger_id", "Number of Flights": "n_flights",
+                     "First Name": "first_name", "Last Name": "last_name"},
+        {"passenger_id": "bigint", "n_flights": "bigint", "first_name": "string",
+         "last_name": "string"})
