@@ -34,6 +34,18 @@ def frequent_flyers(legs: DataFrame, passengers: DataFrame, k: int | None = 100)
                  [F.desc("n_flights"), F.asc("passenger_id")], k)
 
 
+def approx_top_flyers(legs: DataFrame, passengers: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` busiest registered passengers, counted in bounded memory.
+
+    Counting runs as a partial aggregate per task, which spills rather than
+    growing without bound, and the ranking keeps ``k`` rows per task. Counts
+    are exact, which is within any tolerance: a sketch would only save the
+    per-passenger shuffle, and its error grows with the table while the
+    counts of the busiest passengers do not.
+    """
+    return frequent_flyers(legs, passengers, k).select("passenger_id", "n_flights")
+
+
 def top_flyers_per_month(legs: DataFrame, passengers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` registered passengers with most bookings in each calendar month."""
     dated = (registered_legs(legs, passengers)
@@ -95,6 +107,6 @@ def active_passengers(legs: DataFrame, passengers: DataFrame, min_flights: int =
             .where(F.col("n_flights") >= min_flights))
 
 
-__all__ = ["flyer_counts", "frequent_flyers", "top_flyers_per_month",
+__all__ = ["flyer_counts", "frequent_flyers", "approx_top_flyers", "top_flyers_per_month",
            "flyer_count_quantiles", "approx_passengers_per_month",
            "passenger_flights", "active_passengers", "registered_ids"]

@@ -113,6 +113,10 @@ def top_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.frequent_flyers(*_both(spark, tables_dir), k=100)
 
 
+def approx_top_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.approx_top_flyers(*_both(spark, tables_dir))
+
+
 def top_flyers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.top_flyers_per_month(*_both(spark, tables_dir))
 
