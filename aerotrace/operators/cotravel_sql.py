@@ -10,6 +10,8 @@ WHERE flight_id IS NOT NULL AND passenger_id IN (SELECT passenger_id FROM passen
 
 _PF = f"SELECT DISTINCT passenger_id, flight_id FROM ({_BK})"
 
+PASSENGER_FLIGHTS = _PF
+
 CO_PASSENGERS = f"""
 SELECT a.passenger_id AS passenger_1_id, b.passenger_id AS passenger_2_id, a.flight_id
 FROM ({_PF}) a JOIN ({_PF}) b ON a.flight_id = b.flight_id AND a.passenger_id < b.passenger_id

@@ -129,6 +129,10 @@ def approx_passengers_per_month(spark: SparkSession, tables_dir: str) -> DataFra
     return traffic.approx_passengers_per_month(*_both(spark, tables_dir))
 
 
+def passenger_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.passenger_flights(*_both(spark, tables_dir))
+
+
 def active_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.active_passengers(*_both(spark, tables_dir), min_flights=4)
 

@@ -29,6 +29,7 @@ CASES = {
     "top_flyers": register_sql.TOP_FLYERS,
     "top_flyers_per_month": register_sql.TOP_FLYERS_PER_MONTH,
     "active_passengers": register_sql.ACTIVE_PASSENGERS,
+    "passenger_flights": cotravel_sql.PASSENGER_FLIGHTS,
     "co_passengers": cotravel_sql.CO_PASSENGERS,
     "together": cotravel_sql.TOGETHER,
     "together_strict": cotravel_sql.TOGETHER_STRICT,
