@@ -58,7 +58,7 @@ def together(legs: DataFrame, passengers: DataFrame, min_shared: int = 3,
     ``distinct=True`` counts distinct shared flights; ``False`` counts
     matching booking rows, so two and three bookings of one flight give six.
     ``min_flights`` first drops passengers with fewer distinct flights, which
-    reproduces the collect-and-loop program's activity filter.
+    is an activity filter; unlike pruning, it can drop pairs.
 
     With distinct counting, a passenger with fewer than ``min_shared``
     flights can be in no pair, so such passengers are pruned before the join;
@@ -130,7 +130,7 @@ def together_between(legs: DataFrame, passengers: DataFrame, start: str, end: st
     flights (either member's bookings with distinct counting, the lower id's
     bookings with row counting); ``'common_days'`` reports the first and last
     day on which both flew, on any flight. ``end_inclusive=False`` drops the
-    end day, as the older engine's text comparison did.
+    end day, for reports that compare day text with the end bound.
     """
     if span not in ("shared_flights", "common_days"):
         raise ValueError(f"unknown span {span!r}")

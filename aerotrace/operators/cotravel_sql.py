@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the co-travel reports."""
+"""Expected-result SQL (DuckDB dialect) for the co-travel reports."""
 
 from aerotrace.operators.legs_sql import CLEAN_LEGS
 

@@ -127,7 +127,7 @@ def longest_run(legs: DataFrame, passengers: DataFrame, measure: str = "distinct
 
     ``distinct``: most distinct countries in one trip (the question as asked).
     ``first_visit``: longest trip after dropping repeat visits across the
-    whole history (the collect-and-loop program). ``raw``: longest trip,
+    whole history. ``raw``: longest trip,
     repeats included. A passenger who never leaves home gets 0.
     """
     if measure not in MEASURES:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for itineraries and runs away from home.
+"""Expected-result SQL (DuckDB dialect) for itineraries and runs away from home.
 
 These number a passenger's visits with one window over the whole passenger,
 the direct statement of the rule; the Spark operators reach the same rows

@@ -41,8 +41,8 @@ def flight_days(legs: DataFrame) -> DataFrame:
 def distinct_flights(legs: DataFrame) -> DataFrame:
     """One row per flight id with the earliest valid day among its rows.
 
-    The reference reports take an arbitrary row per flight; the earliest day
-    makes the choice deterministic. A partial aggregate per map task keeps
+    Flights should have one day; where rows disagree, the earliest day makes
+    the choice deterministic. A partial aggregate per map task keeps
     the shuffle to one row per flight and task.
     """
     return (flight_days(legs).groupBy("flight_id")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the leg-table reports.
+"""Expected-result SQL (DuckDB dialect) for the leg-table reports.
 
 Each constant states what one report returns over tables registered as
 views under their own names (``flight_legs``, ``passengers``, ...). The

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the register, bookings and counts."""
+"""Expected-result SQL (DuckDB dialect) for the register, bookings and counts."""
 
 from aerotrace.operators.legs_sql import CLEAN_LEGS, DAY_EXPR
 

@@ -28,7 +28,7 @@ def flyer_counts(legs: DataFrame, passengers: DataFrame) -> DataFrame:
 def frequent_flyers(legs: DataFrame, passengers: DataFrame, k: int | None = 100) -> DataFrame:
     """The ``k`` passengers with most bookings; ties go to the lower id.
 
-    ``k=None`` ranks every passenger, as the DataFrame program's report does.
+    ``k=None`` ranks every passenger.
     """
     return top_k(flyer_counts(legs, passengers),
                  [F.desc("n_flights"), F.asc("passenger_id")], k)

@@ -1,4 +1,4 @@
-"""Compare Spark results with reference SQL run in DuckDB."""
+"""Compare Spark results with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

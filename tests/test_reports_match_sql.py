@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as DuckDB."""
+"""Every report with expected-result SQL returns the same rows as DuckDB."""
 
 from __future__ import annotations
 

@@ -1,5 +1,4 @@
-"""Exact answers on a 26-row fixture, for every setting where the two
-historical programs disagree."""
+"""Exact answers on a 26-row fixture, for every report setting."""
 
 from __future__ import annotations
 
