@@ -5,6 +5,7 @@ the direct statement of the rule; the Spark operators reach the same rows
 through block running totals.
 """
 
+from aerotrace.operators.cotravel_sql import TOGETHER as _TOGETHER
 from aerotrace.operators.legs_sql import CLEAN_LEGS
 
 _BOOKED = f"""
@@ -114,3 +115,21 @@ FROM travel_routes r LEFT JOIN v USING (route_id)
 WHERE r.route IS NOT NULL GROUP BY r.route_id
 """
 
+
+
+PASSENGER_SUMMARY = f"""
+WITH a AS (
+  SELECT passenger_id, CAST(count(*) AS BIGINT) AS n_bookings,
+         CAST(count(DISTINCT flight_id) AS BIGINT) AS n_flights,
+         CAST(count(DISTINCT flight_day) AS BIGINT) AS n_days,
+         min(flight_day) AS first_day, max(flight_day) AS last_day
+  FROM ({_BOOKED}) GROUP BY passenger_id
+), r AS ({LONGEST_RUN_DISTINCT}),
+p AS (
+  SELECT passenger_id, count(*) AS n FROM (
+    SELECT passenger_1_id AS passenger_id FROM ({_TOGETHER})
+    UNION ALL SELECT passenger_2_id FROM ({_TOGETHER})) GROUP BY passenger_id
+)
+SELECT a.*, r.longest_run, CAST(coalesce(p.n, 0) AS BIGINT) AS n_partners
+FROM a JOIN r USING (passenger_id) LEFT JOIN p USING (passenger_id)
+"""

@@ -148,3 +148,47 @@ def test_upsert_is_idempotent_and_latest_wins(spark):
     assert got == {1: ("A", "A"), 2: ("new", None), 3: ("E", "F")}
     twice = ingest.upsert_passengers(once, updates)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def _clean_day(text):
+    if text is None:
+        return None
+    head = text.strip()[:10]
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", head):
+        return None
+    try:
+        return dt.date.fromisoformat(head)
+    except ValueError:
+        return None
+
+
+def test_merge_and_upsert_match_plain_python(spark, sf_small):
+    from aerotrace.plans import jobs
+    lines = tables.read_inbound_lines(spark, sf_small).collect()
+    legs, people, _ = brute_force(lines)
+
+    def country(c):
+        return (c.strip() or None) if c is not None else None
+    stored = {(r.passenger_id, r.flight_id, country(r.origin), country(r.destination),
+               _clean_day(r.flight_date))
+              for r in tables.read_flight_legs(spark, sf_small).collect()}
+    expected = {leg[2:] for leg in legs} - stored
+    got = {tuple(r) for r in jobs.merge_inbound_legs(spark, sf_small).collect()}
+    assert got == expected
+
+    base = {}
+    for r in tables.read_passengers(spark, sf_small).collect():
+        key = (r.first_name is not None, r.first_name or "", r.last_name is not None,
+               r.last_name or "")
+        if r.passenger_id not in base or key < base[r.passenger_id][0]:
+            base[r.passenger_id] = (key, (r.first_name, r.last_name))
+    merged = {pid: names for pid, (_, names) in base.items()}
+    latest = {}
+    for name, no, pid, first, last, received in people:
+        order = (received, name, no)
+        if pid not in latest or order > latest[pid][0]:
+            latest[pid] = (order, (first, last))
+    merged.update({pid: names for pid, (_, names) in latest.items()})
+    got = {r.passenger_id: (r.first_name, r.last_name)
+           for r in jobs.upsert_passengers(spark, sf_small).collect()}
+    assert got == merged

@@ -55,6 +55,8 @@ CASES = {
     "visits_from_routes": itinerary_sql.VISITS_FROM_ROUTES,
     "route_runs": itinerary_sql.ROUTE_RUNS,
     "route_first_visits": itinerary_sql.ROUTE_FIRST_VISITS,
+    "passenger_summary": itinerary_sql.PASSENGER_SUMMARY,
+    "report_csv_roundtrip": register_sql.TOP_FLYERS,
 }
 
 
