@@ -103,3 +103,14 @@ def test_plans_have_no_cross_join_python_or_global_window(spark, sf_small, name)
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = jobs.flights_per_month(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "passenger_id" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_load_gate_fails_only_over_the_limit(spark, sf_small):
+    from aerotrace.operators.legs import LoadCheckFailed, assert_legs_valid
+    report = jobs.validate_flight_legs(spark, sf_small)
+    counts = {r.check: r.n_rows for r in report.collect()}
+    assert len(counts) == 8
+    assert_legs_valid(report, {c: n for c, n in counts.items()})
+    worst = max(counts, key=counts.get)
+    with pytest.raises(LoadCheckFailed):
+        assert_legs_valid(report, {worst: counts[worst] - 1})
