@@ -190,9 +190,8 @@ def top_pairs(pairs: DataFrame, k: int = 100) -> DataFrame:
 
 def co_traveller_counts(pairs: DataFrame) -> DataFrame:
     """Per passenger, the number of pairs it is in and its largest count."""
-    sides = (pairs.select(F.col("passenger_1_id").alias("passenger_id"), "n_flights_together")
-             .unionByName(pairs.select(F.col("passenger_2_id").alias("passenger_id"),
-                                       "n_flights_together")))
+    sides = pairs.select(F.explode(F.array("passenger_1_id", "passenger_2_id"))
+                         .alias("passenger_id"), "n_flights_together")
     return (sides.groupBy("passenger_id")
             .agg(F.count(F.lit(1)).alias("n_partners"),
                  F.max("n_flights_together").alias("max_shared")))
