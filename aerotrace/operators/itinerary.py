@@ -104,17 +104,16 @@ def trips(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> D
 def first_visits(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
     """Every home visit and the first visit to each other country, in order.
 
-    The first visit to a country is the minimum position of (passenger,
-    country), an aggregation rather than a scan of the whole itinerary.
+    One aggregation over the numbered visits: the key is (passenger,
+    country) for other countries, whose minimum position is the first
+    visit, and (passenger, position) for home visits, so each of those is
+    its own group and kept.
     """
     numbered = numbered_visits(legs, passengers, home)
-    firsts = (numbered.where(F.col("country") != home)
-              .groupBy("passenger_id", "country")
-              .agg(F.min(F.struct("pos", "trip_no")).alias("f"))
-              .select("passenger_id", "f.pos", "country", "f.trip_no"))
-    homes = numbered.where(F.col("country") == home).select(
-        "passenger_id", "pos", "country", "trip_no")
-    return firsts.unionByName(homes)
+    home_pos = F.when(F.col("country") == home, F.col("pos"))
+    return (numbered.groupBy("passenger_id", "country", home_pos.alias("home_pos"))
+            .agg(F.min(F.struct("pos", "trip_no")).alias("f"))
+            .select("passenger_id", "f.pos", "country", "f.trip_no"))
 
 
 def _flyers(legs: DataFrame, passengers: DataFrame) -> DataFrame:
