@@ -59,12 +59,17 @@ def booking_blocks(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUN
 
 
 def numbered_visits(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
-    """Visits with ``pos`` (1, 2, ...) and ``trip_no``, the home visits before.
+    """Visits with ``pos`` (1, 2, ...) and ``trip_no``, the home visits before."""
+    return expand_blocks(booking_blocks(legs, passengers, home), home)
+
+
+def expand_blocks(blocks: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
+    """Turn ordered booking blocks into numbered visits.
 
     A block of n copies expands into n * per_copy rows; repeats of one
     booking are few, so the expansion is bounded by the rows it stands for.
     """
-    blocks = booking_blocks(legs, passengers, home).where(F.col("per_copy") > 0)
+    blocks = blocks.where(F.col("per_copy") > 0)
     sides = F.filter(
         F.array(F.struct(F.lit(0).alias("side"), F.col("origin").alias("country")),
                 F.struct(F.lit(1).alias("side"), F.col("destination").alias("country"))),
@@ -95,7 +100,11 @@ def trips(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> D
     ``trip_no`` is the number of home visits before the run; runs before the
     first and after the last home visit count.
     """
-    away = numbered_visits(legs, passengers, home).where(F.col("country") != home)
+    return _trips(numbered_visits(legs, passengers, home), home)
+
+
+def _trips(numbered: DataFrame, home: str) -> DataFrame:
+    away = numbered.where(F.col("country") != home)
     return (away.groupBy("passenger_id", "trip_no")
             .agg(F.count(F.lit(1)).cast("int").alias("n_visits"),
                  F.count_distinct("country").cast("int").alias("n_countries")))
@@ -109,38 +118,40 @@ def first_visits(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTR
     visit, and (passenger, position) for home visits, so each of those is
     its own group and kept.
     """
-    numbered = numbered_visits(legs, passengers, home)
+    return _first_visits(numbered_visits(legs, passengers, home), home)
+
+
+def _first_visits(numbered: DataFrame, home: str) -> DataFrame:
     home_pos = F.when(F.col("country") == home, F.col("pos"))
     return (numbered.groupBy("passenger_id", "country", home_pos.alias("home_pos"))
             .agg(F.min(F.struct("pos", "trip_no")).alias("f"))
             .select("passenger_id", "f.pos", "country", "f.trip_no"))
 
 
-def _flyers(legs: DataFrame, passengers: DataFrame) -> DataFrame:
-    return registered_legs(legs, passengers).select("passenger_id").distinct()
-
-
 def longest_run(legs: DataFrame, passengers: DataFrame, measure: str = "distinct",
                 home: str = HOME_COUNTRY) -> DataFrame:
     """Per passenger with a booking, the longest run away from ``home``.
 
     ``distinct``: most distinct countries in one trip (the question as asked).
     ``first_visit``: longest trip after dropping repeat visits across the
-    whole history. ``raw``: longest trip,
-    repeats included. A passenger who never leaves home gets 0.
+    whole history. ``raw``: longest trip, repeats included. A passenger who
+    never leaves home gets 0. The ordered blocks are built once and give
+    both the visits and the list of passengers with a booking.
     """
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {MEASURES}")
+    blocks = booking_blocks(legs, passengers, home)
+    numbered = expand_blocks(blocks, home)
     if measure == "first_visit":
-        kept = first_visits(legs, passengers, home).where(F.col("country") != home)
+        kept = _first_visits(numbered, home).where(F.col("country") != home)
         per_trip = (kept.groupBy("passenger_id", "trip_no")
                     .agg(F.count(F.lit(1)).alias("run")))
     else:
-        stats = trips(legs, passengers, home)
         run = "n_countries" if measure == "distinct" else "n_visits"
-        per_trip = stats.select("passenger_id", F.col(run).alias("run"))
+        per_trip = _trips(numbered, home).select("passenger_id", F.col(run).alias("run"))
     best = per_trip.groupBy("passenger_id").agg(F.max("run").alias("run"))
-    return (_flyers(legs, passengers).join(best, "passenger_id", "left")
+    flyers = blocks.select("passenger_id").distinct()
+    return (flyers.join(best, "passenger_id", "left")
             .select("passenger_id",
                     F.coalesce(F.col("run"), F.lit(0)).cast("bigint").alias("longest_run")))
 
