@@ -77,7 +77,7 @@ GROUP BY passenger_id HAVING count(DISTINCT flight_id) >= 4
 """
 
 # Exact distinct counts that the approximate reports estimate.
-EXACT_PASSENGERS_PER_MONTH = f"""
+PASSENGERS_PER_MONTH = EXACT_PASSENGERS_PER_MONTH = f"""
 SELECT CAST(year(flight_day) AS INTEGER) AS year, CAST(month(flight_day) AS INTEGER) AS month,
        CAST(count(DISTINCT passenger_id) AS BIGINT) AS n_passengers
 FROM ({CLEAN_LEGS})
@@ -92,3 +92,15 @@ FROM flight_legs
 WHERE flight_id IS NOT NULL AND {DAY_EXPR.format(c='flight_date')} IS NOT NULL
 GROUP BY 1
 """
+
+COUNTRIES_VISITED = f"""
+WITH b AS (
+  SELECT * FROM ({CLEAN_LEGS}) WHERE passenger_id IN (SELECT passenger_id FROM passengers)
+), c AS (
+  SELECT passenger_id, origin AS country FROM b
+  UNION ALL SELECT passenger_id, destination FROM b
+)
+SELECT passenger_id, CAST(count(DISTINCT country) AS BIGINT) AS n_countries,
+       CAST(count(DISTINCT country) FILTER (WHERE country <> 'uk') AS BIGINT) AS n_away
+FROM c GROUP BY passenger_id
+"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotrace.functions import day_of
+from aerotrace import HOME_COUNTRY
+from aerotrace.functions import clean_country, day_of
 from aerotrace.operators.ranking import top_k, top_k_per_group
 from aerotrace.operators.register import clean_passengers, registered_ids, registered_legs
 
@@ -89,6 +90,32 @@ def approx_passengers_per_month(legs: DataFrame, passengers: DataFrame,
             .agg(F.approx_count_distinct("passenger_id", rsd).alias("n_passengers")))
 
 
+def passengers_per_month(legs: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Exact distinct registered passengers flying in each calendar month."""
+    dated = (registered_legs(legs, passengers)
+             .select("passenger_id", day_of("flight_date").alias("day"))
+             .where(F.col("day").isNotNull()))
+    return (dated.groupBy(F.year("day").cast("int").alias("year"),
+                          F.month("day").cast("int").alias("month"))
+            .agg(F.count_distinct("passenger_id").alias("n_passengers")))
+
+
+def countries_visited(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
+    """Distinct countries each registered passenger has been in, and those other than home.
+
+    Both ends of every booking count; the distinct count runs as an
+    aggregation on (passenger, country), so a busy passenger costs one row
+    per country and task before the shuffle.
+    """
+    ends = registered_legs(legs, passengers).select(
+        "passenger_id", F.explode(F.array(clean_country("origin"),
+                                          clean_country("destination"))).alias("country"))
+    return (ends.groupBy("passenger_id")
+            .agg(F.count_distinct("country").alias("n_countries"),
+                 F.count_distinct(F.when(F.col("country") != home, F.col("country")))
+                 .alias("n_away")))
+
+
 def passenger_flights(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     """Distinct (passenger_id, flight_id) of registered passengers' bookings.
 
@@ -108,5 +135,6 @@ def active_passengers(legs: DataFrame, passengers: DataFrame, min_flights: int =
 
 
 __all__ = ["flyer_counts", "frequent_flyers", "approx_top_flyers", "top_flyers_per_month",
-           "flyer_count_quantiles", "approx_passengers_per_month",
+           "flyer_count_quantiles", "approx_passengers_per_month", "passengers_per_month",
+           "countries_visited",
            "passenger_flights", "active_passengers", "registered_ids"]

@@ -129,6 +129,14 @@ def approx_passengers_per_month(spark: SparkSession, tables_dir: str) -> DataFra
     return traffic.approx_passengers_per_month(*_both(spark, tables_dir))
 
 
+def passengers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.passengers_per_month(*_both(spark, tables_dir))
+
+
+def countries_visited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.countries_visited(*_both(spark, tables_dir))
+
+
 def passenger_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.passenger_flights(*_both(spark, tables_dir))
 

@@ -30,6 +30,8 @@ CASES = {
     "top_flyers_per_month": register_sql.TOP_FLYERS_PER_MONTH,
     "active_passengers": register_sql.ACTIVE_PASSENGERS,
     "passenger_flights": cotravel_sql.PASSENGER_FLIGHTS,
+    "passengers_per_month": register_sql.PASSENGERS_PER_MONTH,
+    "countries_visited": register_sql.COUNTRIES_VISITED,
     "co_passengers": cotravel_sql.CO_PASSENGERS,
     "together": cotravel_sql.TOGETHER,
     "together_strict": cotravel_sql.TOGETHER_STRICT,
