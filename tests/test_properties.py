@@ -114,3 +114,26 @@ def test_load_gate_fails_only_over_the_limit(spark, sf_small):
     worst = max(counts, key=counts.get)
     with pytest.raises(LoadCheckFailed):
         assert_legs_valid(report, {worst: counts[worst] - 1})
+
+
+def test_one_flight_holding_most_bookings(spark):
+    # Made-up legs: flight 1 carries 300 passengers (some booked twice), others are small.
+    from tests.fixtures import LEG_SCHEMA
+    import datetime as dt
+    loaded = dt.datetime(2017, 6, 1)
+    rows = [(p, 1, "uk", "fr", "2017-05-01", loaded) for p in range(1, 301)]
+    rows += [(p, 1, "uk", "fr", "2017-05-01", loaded) for p in range(1, 301, 7)]
+    rows += [(p, f, "fr", "de", "2017-05-02", loaded) for f in (2, 3) for p in range(1, 6)]
+    legs = spark.createDataFrame(rows, LEG_SCHEMA)
+    people = spark.createDataFrame([(p, "A", "B") for p in range(1, 301)],
+                                   "passenger_id BIGINT, first_name STRING, last_name STRING")
+    assert cotravel.co_passengers(legs, people).count() == 300 * 299 // 2 + 2 * 10
+    got = {(r.passenger_1_id, r.passenger_2_id): r.n_flights_together
+           for r in cotravel.together(legs, people).collect()}
+    assert got == {(a, b): 3 for a in range(1, 6) for b in range(a + 1, 6)}
+    counted = {(r.passenger_1_id, r.passenger_2_id): r.n_flights_together
+               for r in cotravel.together(legs, people, distinct=False, min_shared=4).collect()}
+    twice = set(range(1, 301, 7))
+    expected = {(a, b): 4 for a in twice for b in twice if a < b}
+    expected.update({(1, b): 4 for b in range(2, 6)})
+    assert counted == expected
