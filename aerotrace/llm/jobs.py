@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerotrace.llm import source_mix
+from aerotrace.llm import fingerprints, source_mix
 from aerotrace.sources.tables import read_table
 
 
@@ -12,3 +13,11 @@ def source_mix_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 takes of every document."""
     mixed = source_mix.mix_sources(read_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word SimHash fingerprints differ by at most 2 bits."""
+    found = fingerprints.near_duplicates(read_table(spark, tables_dir, "documents"),
+                                         shingle_words=3, max_bits=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
+                        "component_id")
