@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm import fingerprints, source_mix
+from aerotrace.llm import byte_bpe, fingerprints, source_mix
 from aerotrace.sources.tables import read_table
 
 
@@ -21,3 +21,12 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          shingle_words=3, max_bits=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the byte-level BPE tokens of every text and of what they decode to."""
+    coded = byte_bpe.decode(byte_bpe.encode(read_table(spark, tables_dir, "documents")))
+    line = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(line, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
