@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm import byte_bpe, fingerprints, source_mix
+from aerotrace.llm import byte_bpe, fingerprints, pseudonyms, source_mix
 from aerotrace.sources.tables import read_table
 
 
@@ -30,3 +30,13 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(line, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal values replaced by linked pseudonyms."""
+    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), pseudonym_key(spark))
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key set in spark.aerotrace.pseudonymKey, or one for trial runs."""
+    return spark.conf.get("spark.aerotrace.pseudonymKey", "trial runs only").encode()
