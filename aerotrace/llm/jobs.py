@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm import byte_bpe, fingerprints, pseudonyms, source_mix
+from aerotrace.llm import byte_bpe, fingerprints, pseudonyms, secrets, source_mix
 from aerotrace.sources.tables import read_table
 
 
@@ -40,3 +40,19 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The key set in spark.aerotrace.pseudonymKey, or one for trial runs."""
     return spark.conf.get("spark.aerotrace.pseudonymKey", "trial runs only").encode()
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, digest and positions of the secrets in every text."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    base = [rule.kind for rule in secrets.BASE_RULES]
+
+    def of(*kinds: str):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in base],
+                        F.sha2(joined(of(*base)), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
