@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm import byte_bpe, fingerprints, pseudonyms, secrets, source_mix
+from aerotrace.llm import byte_bpe, fingerprints, language_id, pseudonyms, secrets, source_mix
 from aerotrace.sources.tables import read_table
 
 
@@ -56,3 +56,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in base],
                         F.sha2(joined(of(*base)), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter was held out from fitting."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.fit_model(language_id.sample_for_fit(docs))
+    return (language_id.identify(docs, model)
+            .select("doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score"))
