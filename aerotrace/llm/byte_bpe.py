@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from aerotrace.llm.text_batches import running_hash, span_hash, spread, text_slices
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-SLICE_BYTES = 4 << 20
-TREE_CELLS = 1 << 20
+SLICE_BYTES = 2 << 20
+TREE_CELLS = 1 << 18
 NONE = np.int64(1) << 60
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Code points that Unicode calls white space.
