@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm import byte_bpe, fingerprints, language_id, pseudonyms, secrets, source_mix
+from aerotrace.llm import (byte_bpe, fingerprints, language_id, nearest_vectors, pseudonyms, secrets,
+                           source_mix)
 from aerotrace.sources.tables import read_table
 
 
@@ -64,3 +65,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit_model(language_id.sample_for_fit(docs))
     return (language_id.identify(docs, model)
             .select("doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score"))
+
+
+def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best partners of every vector whose vec_id is divisible by 50."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found = nearest_vectors.top_scores(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    return found.select("query_id", "rank", "vec_id", "score")
