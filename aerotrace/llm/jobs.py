@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrace.llm import (byte_bpe, fingerprints, language_id, nearest_vectors, pseudonyms, secrets,
-                           source_mix)
+                           source_mix, vector_links)
 from aerotrace.sources.tables import read_table
 
 
@@ -72,3 +72,8 @@ def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     found = nearest_vectors.top_scores(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of one label with a cosine of 0.93 or more, and their components."""
+    return vector_links.link_vectors(read_table(spark, tables_dir, "embeddings"), least_cosine=0.93)
