@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotrace.llm.components import components, lowest_linked
@@ -157,3 +157,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
                      .select(F.col("simhash").alias("p"), "component_id"), "print-components")
     return (measured.join(members, F.col("simhash") == F.col("p"))
             .select("doc_id", "simhash", "component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: one document of each group stays.
+
+    That is the one with the smallest doc_id; of several rows with that
+    doc_id, one stays. Rows without doc_id all stay, as nothing names them.
+    Columns may have any names.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits)
+    kept = stored(found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
+    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"),
+                         F.xxhash64("text").alias("text_hash"))
+    turn = F.row_number().over(Window.partitionBy("kept_id").orderBy("text_hash"))
+    named = (packed.join(kept, F.col("id") == F.col("kept_id")).withColumn("turn", turn)
+             .where("turn = 1").select("row.*"))
+    return named.unionByName(docs.where("doc_id is null"))

@@ -245,27 +245,23 @@ def _language_shares(votes: np.ndarray, counts: np.ndarray, transitions: np.ndar
     return out
 
 
-def _label(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    names = np.array([*model.languages, UNKNOWN], object)
-    for batch, _, _ in text_slices(batches):
-        if not model.languages:
-            yield pa.record_batch([batch.column("doc_id"), pa.array([UNKNOWN] * len(batch)),
-                                   pa.array([0.0] * len(batch))], ["doc_id", "lang_pred", "score"])
-            continue
-        texts = pc.fill_null(batch.column("text"), "")
-        some = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        lower = [t.encode() for t in pc.utf8_lower(texts).to_pylist()]
-        data = np.frombuffer(b"\n".join(lower) + b"\n", np.uint8)
-        starts, ends = _word_spans(data)
-        sums = running_hash(data)
-        _, first, which = np.unique(span_hash(sums, starts, ends), return_index=True, return_inverse=True)
-        votes = _votes(model, *_features(sums, starts[first], ends[first], model.known))[which]
-        counts = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in lower)])))
-        shares = _language_shares(votes, counts, model.transitions)
-        best = np.where(some, shares.argmax(axis=1), len(model.languages))
-        yield pa.record_batch([batch.column("doc_id"), pa.array(names[best], pa.string()),
-                               pa.array(np.where(some, np.clip(shares.max(axis=1), 0, 1), 0.0))],
-                              ["doc_id", "lang_pred", "score"])
+def _judge(text: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Predicted language of every text, and its share of the words."""
+    if not model.languages:
+        return np.full(len(text), UNKNOWN, object), np.zeros(len(text))
+    texts = pc.fill_null(text, "")
+    some = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    lower = [t.encode() for t in pc.utf8_lower(texts).to_pylist()]
+    data = np.frombuffer(b"\n".join(lower) + b"\n", np.uint8)
+    starts, ends = _word_spans(data)
+    sums = running_hash(data)
+    _, first, which = np.unique(span_hash(sums, starts, ends), return_index=True, return_inverse=True)
+    votes = _votes(model, *_features(sums, starts[first], ends[first], model.known))[which]
+    counts = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in lower)])))
+    shares = _language_shares(votes, counts, model.transitions)
+    best = np.where(some, shares.argmax(axis=1), len(model.languages))
+    return (np.array([*model.languages, UNKNOWN], object)[best],
+            np.where(some, np.clip(shares.max(axis=1), 0, 1), 0.0))
 
 
 def held_out():
@@ -297,7 +293,29 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     text if the model knows no language. Each row gives one row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, _ in text_slices(batches):
+            language, share = _judge(batch.column("text"), shared.value)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(language, pa.string()), pa.array(share)],
+                                  ["doc_id", "lang_pred", "score"])
+
     rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(lambda batches: _label(batches, shared.value),
-                           f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, "
-                           "lang_pred string, score double")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, "
+                                "lang_pred string, score double")
+
+
+def in_known_language(docs: DataFrame, model: Model, least_share: float = 0.4) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language that the model knows.
+
+    Dropped are null texts, texts without letters, and those where no
+    language has ``least_share`` of the words. Columns stay as they are.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, _ in text_slices(batches):
+            language, share = _judge(batch.column("text"), shared.value)
+            yield batch.filter(pa.array((language != UNKNOWN) & (share >= least_share)))
+
+    return docs.mapInArrow(run, docs.schema)
