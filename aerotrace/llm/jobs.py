@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm import (byte_bpe, fingerprints, language_id, nearest_vectors, pseudonyms, secrets,
+from aerotrace.llm import (byte_bpe, fingerprints, language_id, nearest_vectors, pseudonyms, repeated_phrases, secrets,
                            source_mix, vector_links)
 from aerotrace.sources.tables import read_table
 
@@ -77,3 +77,10 @@ def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vectors of one label with a cosine of 0.93 or more, and their components."""
     return vector_links.link_vectors(read_table(spark, tables_dir, "embeddings"), least_cosine=0.93)
+
+
+def phrase_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every text without 13-word phrases of earlier documents."""
+    left = repeated_phrases.remove_repeated_phrases(read_table(spark, tables_dir, "documents"),
+                                                    length=13, digest=True)
+    return left.select("doc_id", "n_words", "n_removed", F.col("kept").alias("kept_sha256"))
