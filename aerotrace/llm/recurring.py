@@ -23,11 +23,6 @@ from pyspark.sql import functions as F
 from aerotrace.llm.storage import stored
 from aerotrace.llm.text_batches import text_slices
 
-#: Runs of one gram beyond which its windows are routed one by one.
-CROWDED = 20_000
-#: Windows in a run at most; longer ones (of repetitive text) are cut.
-RUN = 16
-
 #: (bytes, offsets) of many texts -> gram hashes, and first and last window start of each text
 Grams = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -105,19 +100,19 @@ def _again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held[0]
 
 
-def recurring_runs(texts: DataFrame, grams: Grams, width: int, longest: int = RUN) -> DataFrame:
+def recurring_runs(texts: DataFrame, grams: Grams, width: int, longest: int, crowded: int) -> DataFrame:
     """For each text the runs of windows that may recur: key, runs.
 
     ``runs`` is an array of (gram, run, crowded); run holds the first window
-    and the number of windows (in the last 16 bits). Crowded grams have so
-    many runs that one task could not hold them.
+    and the number of windows (in the last 16 bits), ``longest`` at most.
+    Crowded grams have more than ``crowded`` runs, too many for one task.
     """
     found = stored(texts.mapInArrow(lambda batches: _runs(batches, grams, width, longest),
                                     "gram long, key long, run long")
                    .repartition("gram").sortWithinPartitions("gram")
                    .mapInArrow(_again, "gram long, key long, run long"), "recurring-runs")
-    crowded = stored(found.groupBy("gram").count().where(F.col("count") > CROWDED)
+    many = stored(found.groupBy("gram").count().where(F.col("count") > crowded)
                      .select(F.col("gram").alias("g"), F.lit(True).alias("c")), "crowded-grams")
-    return (found.join(crowded, F.col("gram") == F.col("g"), "left")
+    return (found.join(many, F.col("gram") == F.col("g"), "left")
             .groupBy("key").agg(F.collect_set(F.struct("gram", "run", F.coalesce("c", F.lit(False)).alias("crowded")))
                                 .alias("runs")))

@@ -27,6 +27,9 @@ from aerotrace.llm.recurring import distinct_texts, recurring_runs, text_key
 from aerotrace.llm.text_batches import running_hash, span_hash, text_slices, whole_groups, words
 
 GRAM_WORDS = 4
+LONGEST_RUN = 16
+#: Runs of one gram beyond which its phrases are dealt one by one.
+CROWDED = 20_000
 NO_ID = sys.maxsize
 SHARD_ROWS = 1 << 15
 OTHER = "\x00"
@@ -158,7 +161,8 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 13, digest: bool = Fa
     texts = distinct_texts(docs)
     ids = docs.select(F.col("doc_id"), text_key().alias("key"))
     firsts = ids.groupBy("key").agg(F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("first_id"))
-    runs = recurring_runs(texts, _word_grams(length), length - GRAM_WORDS + 1).join(firsts, "key")
+    runs = recurring_runs(texts, _word_grams(length), length - GRAM_WORDS + 1,
+                          LONGEST_RUN, CROWDED).join(firsts, "key")
     found = (texts.join(runs, "key").select("key", "text", "first_id", "runs")
              .mapInArrow(lambda batches: _passages(batches, length),
                          "route long, key long, first_id long, run long, words binary")
