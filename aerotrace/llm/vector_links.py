@@ -49,8 +49,8 @@ def _principal_axes(vectors: DataFrame, count: int) -> dict[int, np.ndarray]:
     axes = {}
     for width in picked.column("width").unique().to_pylist():
         rows = _unit(matrix(picked.filter(pa.compute.equal(picked.column("width"), width)).column("embedding")))
-        _, _, turned = np.linalg.svd(rows - rows.mean(axis=0), full_matrices=True)
-        axes[width] = turned[:BOX_AXES].T
+        _, turned = np.linalg.eigh(np.atleast_2d(np.cov(rows.T, bias=True)))
+        axes[width] = turned[:, ::-1][:, :BOX_AXES]
     return axes
 
 
