@@ -17,6 +17,7 @@ from aerotrace.functions import day_of
 from aerotrace.operators.ranking import top_k
 from aerotrace.operators.register import registered_legs
 from aerotrace.operators.traffic import passenger_flights
+from aerotrace.storage import stored
 
 PAIR = ["passenger_1_id", "passenger_2_id"]
 
@@ -45,9 +46,13 @@ def co_passengers(legs: DataFrame, passengers: DataFrame) -> DataFrame:
 
 
 def _with_min_flights(flights: DataFrame, min_flights: int) -> DataFrame:
-    """Keep passengers with at least ``min_flights`` distinct flights."""
-    keep = (flights.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= min_flights).select("passenger_id"))
+    """Keep passengers with at least ``min_flights`` distinct flights.
+
+    The list of passengers is written before the join, so that Spark can
+    split the flights of a skewed passenger.
+    """
+    keep = stored(flights.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") >= min_flights).select("passenger_id"), "active")
     return flights.join(keep, "passenger_id", "left_semi")
 
 
@@ -214,7 +219,7 @@ def shared_days(pairs: DataFrame, legs: DataFrame, passengers: DataFrame) -> Dat
             .select(*PAIR, "days", F.size("days").cast("int").alias("n_days")))
 
 
-def approx_co_travellers(legs: DataFrame, passengers: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_co_travellers(legs: DataFrame, passengers: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct co-travellers per passenger, without forming pairs.
 
     Each flight gets one HLL sketch of its passengers; a passenger's

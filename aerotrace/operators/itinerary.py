@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aerotrace import HOME_COUNTRY
 from aerotrace.functions import clean_country, day_of
-from aerotrace.operators.register import registered_legs
+from aerotrace.operators.register import registered
 from aerotrace.operators.sequences import ordered_prefix_sums
 
 TRAVEL_ORDER = ["flight_day", "flight_id", "origin", "destination"]
@@ -41,13 +41,14 @@ def booking_blocks(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUN
     visits in one copy, and (after ordering) ``start`` visits and
     ``home_before`` home visits of the passenger before the block.
     """
-    typed = registered_legs(legs, passengers).select(
+    typed = legs.select(
         "passenger_id", "flight_id",
         clean_country("origin").alias("origin"),
         clean_country("destination").alias("destination"),
         day_of("flight_date").alias("flight_day"))
-    blocks = (typed.groupBy("passenger_id", *TRAVEL_ORDER)
-              .agg(F.count(F.lit(1)).alias("n"))
+    # Repeats merge on the whole booking, which no passenger skews, before the join.
+    blocks = (registered(typed.groupBy("passenger_id", *TRAVEL_ORDER)
+                         .agg(F.count(F.lit(1)).alias("n")), passengers)
               .withColumn("per_copy", F.col("origin").isNotNull().cast("long")
                           + F.col("destination").isNotNull().cast("long"))
               .withColumn("home_per_copy", _is(F.col("origin"), home)
@@ -85,13 +86,14 @@ def expand_blocks(blocks: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
     homes = (F.col("home_before") + F.col("copy") * F.col("home_per_copy")
              + F.when(F.col("j") == 1, F.col("origin_home")).otherwise(F.lit(0)))
     return expanded.select(
-        "passenger_id", pos.cast("int").alias("pos"),
-        F.col("visit.country").alias("country"), homes.cast("int").alias("trip_no"))
+        "passenger_id", pos.alias("pos"), F.col("visit.country").alias("country"),
+        homes.alias("trip_no"))
 
 
 def visits(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
     """(passenger_id, pos, country): every non-null country in travel order."""
-    return numbered_visits(legs, passengers, home).select("passenger_id", "pos", "country")
+    return numbered_visits(legs, passengers, home).select(
+        "passenger_id", F.col("pos").cast("int").alias("pos"), "country")
 
 
 def trips(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
@@ -100,14 +102,15 @@ def trips(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> D
     ``trip_no`` is the number of home visits before the run; runs before the
     first and after the last home visit count.
     """
-    return _trips(numbered_visits(legs, passengers, home), home)
+    return _trips(numbered_visits(legs, passengers, home), home).select(
+        "passenger_id", *[F.col(c).cast("int").alias(c) for c in ("trip_no", "n_visits", "n_countries")])
 
 
 def _trips(numbered: DataFrame, home: str) -> DataFrame:
     away = numbered.where(F.col("country") != home)
     return (away.groupBy("passenger_id", "trip_no")
-            .agg(F.count(F.lit(1)).cast("int").alias("n_visits"),
-                 F.count_distinct("country").cast("int").alias("n_countries")))
+            .agg(F.count(F.lit(1)).alias("n_visits"),
+                 F.count_distinct("country").alias("n_countries")))
 
 
 def first_visits(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
@@ -118,7 +121,9 @@ def first_visits(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTR
     visit, and (passenger, position) for home visits, so each of those is
     its own group and kept.
     """
-    return _first_visits(numbered_visits(legs, passengers, home), home)
+    return _first_visits(numbered_visits(legs, passengers, home), home).select(
+        "passenger_id", F.col("pos").cast("int").alias("pos"), "country",
+        F.col("trip_no").cast("int").alias("trip_no"))
 
 
 def _first_visits(numbered: DataFrame, home: str) -> DataFrame:
@@ -135,8 +140,7 @@ def longest_run(legs: DataFrame, passengers: DataFrame, measure: str = "distinct
     ``distinct``: most distinct countries in one trip (the question as asked).
     ``first_visit``: longest trip after dropping repeat visits across the
     whole history. ``raw``: longest trip, repeats included. A passenger who
-    never leaves home gets 0. The ordered blocks are built once and give
-    both the visits and the list of passengers with a booking.
+    never leaves home gets 0.
     """
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {MEASURES}")
@@ -150,7 +154,7 @@ def longest_run(legs: DataFrame, passengers: DataFrame, measure: str = "distinct
         run = "n_countries" if measure == "distinct" else "n_visits"
         per_trip = _trips(numbered, home).select("passenger_id", F.col(run).alias("run"))
     best = per_trip.groupBy("passenger_id").agg(F.max("run").alias("run"))
-    flyers = blocks.select("passenger_id").distinct()
+    flyers = registered(legs.select("passenger_id").distinct(), passengers)
     return (flyers.join(best, "passenger_id", "left")
             .select("passenger_id",
                     F.coalesce(F.col("run"), F.lit(0)).cast("bigint").alias("longest_run")))
@@ -224,5 +228,6 @@ def route_runs(routes: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
 def route_first_visits(routes: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
     """Each route string with repeat visits to non-home countries removed."""
     return (routes.where(F.col("route").isNotNull())
-            .select("route_id", F.array_join(
-                _first_visit_tokens(route_tokens("route"), home), ",").alias("kept")))
+            .select("route_id", route_tokens("route").alias("t"))
+            # Kept apart from the filter below, which would split the route for every token.
+            .select("route_id", F.array_join(_first_visit_tokens(F.col("t"), home), ",").alias("kept")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotrace.functions import clean_country, day_of
+from aerotrace.storage import stored
 
 
 def clean_passengers(passengers: DataFrame) -> DataFrame:
@@ -24,8 +25,14 @@ def clean_passengers(passengers: DataFrame) -> DataFrame:
             .select("passenger_id", "n.first_name", "n.last_name"))
 
 
-def registered_ids(passengers: DataFrame) -> DataFrame:
-    return passengers.select("passenger_id").distinct()
+def registered(df: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose passenger_id is in the register, each row once.
+
+    A left-semi join never multiplies rows when an id repeats in the
+    register, so the ids are not made distinct first: Spark can split the
+    rows of a skewed passenger only if neither side was aggregated.
+    """
+    return df.join(passengers.select("passenger_id"), "passenger_id", "left_semi")
 
 
 def passenger_name_conflicts(passengers: DataFrame) -> DataFrame:
@@ -39,24 +46,22 @@ def passenger_name_conflicts(passengers: DataFrame) -> DataFrame:
 
 
 def registered_legs(legs: DataFrame, passengers: DataFrame) -> DataFrame:
-    """Leg rows whose passenger is registered, each row once.
-
-    A left-semi join never multiplies rows when an id repeats in the
-    register. Spark broadcasts the id list only when its measured size is
-    under the broadcast threshold, and splits a skewed passenger's rows
-    otherwise.
-    """
-    return legs.join(registered_ids(passengers), "passenger_id", "left_semi")
+    """Leg rows whose passenger is registered, each row once."""
+    return registered(legs, passengers)
 
 
 def bookings(legs: DataFrame, passengers: DataFrame) -> DataFrame:
-    """Typed legs of registered passengers with their names, repeats kept."""
+    """Typed legs of registered passengers with their names, repeats kept.
+
+    The names, one row per id, are written before the join, so that Spark can
+    split the rows of a skewed passenger.
+    """
     typed = legs.select(
         "passenger_id", "flight_id",
         clean_country("origin").alias("origin"),
         clean_country("destination").alias("destination"),
         day_of("flight_date").alias("flight_day"))
-    return typed.join(clean_passengers(passengers), "passenger_id", "inner")
+    return typed.join(stored(clean_passengers(passengers), "names"), "passenger_id", "inner")
 
 
 def bookings_between(legs: DataFrame, passengers: DataFrame, start: str, end: str,
@@ -86,4 +91,4 @@ def unknown_passenger_legs(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     per_passenger = (legs.groupBy("passenger_id")
                      .agg(F.count(F.lit(1)).alias("n_legs"),
                           F.count_distinct("flight_id").alias("n_flights")))
-    return per_passenger.join(registered_ids(passengers), "passenger_id", "left_anti")
+    return per_passenger.join(passengers.select("passenger_id"), "passenger_id", "left_anti")

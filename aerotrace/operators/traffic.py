@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aerotrace import HOME_COUNTRY
 from aerotrace.functions import clean_country, day_of
 from aerotrace.operators.ranking import top_k, top_k_per_group
-from aerotrace.operators.register import clean_passengers, registered_ids, registered_legs
+from aerotrace.operators.register import clean_passengers, registered, registered_legs
 
 
 def flyer_counts(legs: DataFrame, passengers: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def passenger_flights(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     """
     distinct = (legs.where(F.col("flight_id").isNotNull())
                 .select("passenger_id", "flight_id").distinct())
-    return distinct.join(registered_ids(passengers), "passenger_id", "left_semi")
+    return registered(distinct, passengers)
 
 
 def active_passengers(legs: DataFrame, passengers: DataFrame, min_flights: int = 4) -> DataFrame:
@@ -137,4 +137,4 @@ def active_passengers(legs: DataFrame, passengers: DataFrame, min_flights: int =
 __all__ = ["flyer_counts", "frequent_flyers", "approx_top_flyers", "top_flyers_per_month",
            "flyer_count_quantiles", "approx_passengers_per_month", "passengers_per_month",
            "countries_visited",
-           "passenger_flights", "active_passengers", "registered_ids"]
+           "passenger_flights", "active_passengers"]

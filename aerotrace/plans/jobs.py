@@ -2,8 +2,9 @@
 
 Each function takes a session and the folder holding the parquet tables
 (``flight_legs``, ``passengers``, ``travel_routes``, ``inbound_lines``) and
-returns a lazy DataFrame; nothing runs until the caller acts on it. The
-operators they compose live in ``aerotrace.operators`` and accept any
+returns a DataFrame. Reports that order itineraries, repeat rounds or join
+written lists run those parts at once; the rest runs when the caller acts on
+the result. The operators they compose live in ``aerotrace.operators`` and accept any
 DataFrames of the same shape, so the same reports run over CSV inputs,
 partitioned tables or streams.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from aerotrace.operators import (cotravel, groups, ingest, itinerary, legs as leg_ops,
                                  register, traffic)
 from aerotrace.plans import reports
-from aerotrace.session import scratch_path
+from aerotrace.session import scratch_path, split_skewed_joins
 from aerotrace.sources import csv_files, inbound, tables
 
 JAN_APR = ("2017-01-01", "2017-04-30", 6)
@@ -28,6 +29,7 @@ def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _both(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    split_skewed_joins(spark)
     return (tables.read_flight_legs(spark, tables_dir),
             tables.read_passengers(spark, tables_dir))
 
@@ -218,8 +220,7 @@ def travel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def travel_group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = cotravel.together(*_both(spark, tables_dir))
-    return groups.travel_group_sizes(groups.travel_groups(pairs), pairs)
+    return groups.travel_group_sizes(cotravel.together(*_both(spark, tables_dir)))
 
 
 # ---- itineraries ---------------------------------------------------------

@@ -10,6 +10,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One placeholder passenger holds a tenth of all legs. Without this, Spark
+    # leaves its rows in one task whenever a grouping by passenger follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Let Spark delete checkpoint files of data no longer referenced.
@@ -31,6 +34,13 @@ def build_session(master: str | None = None, app_name: str = "aerotrace",
     return builder.getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Let a session made elsewhere split skewed passengers, unless it says otherwise."""
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    if not spark.sparkContext.getConf().contains(name):
+        spark.conf.set(name, DEFAULT_CONF[name])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
