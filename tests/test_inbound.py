@@ -192,3 +192,13 @@ def test_merge_and_upsert_match_plain_python(spark, sf_small):
     got = {r.passenger_id: (r.first_name, r.last_name)
            for r in jobs.upsert_passengers(spark, sf_small).collect()}
     assert got == merged
+
+
+def test_very_long_quoted_field_is_parsed(spark):
+    name = 'x""' * 50_000  # made up for the test
+    line = f'7,"{name}",Ng'
+    rows = [("passengers-20170101T000000.csv", 1, "passengerId,firstName,lastName", None),
+            ("passengers-20170101T000000.csv", 2, line, None)]
+    lines = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING, received_at TIMESTAMP_NTZ")
+    (row,) = inbound.parse_passenger_lines(lines).collect()
+    assert row.first_name == name.replace('""', '"') and row.last_name == "Ng"
