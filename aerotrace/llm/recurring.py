@@ -81,23 +81,24 @@ def _runs(batches: Iterator[pa.RecordBatch], grams: Grams, width: int, longest:
 
 
 def _again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows, sorted by gram, whose gram also occurs in a neighbouring row."""
-    held = None
+    """Rows whose gram also occurs in another row, given sorted and repeated ones.
+
+    Texts that several tasks have repeat their rows, which counts for nothing.
+    """
+    held, recurs = None, False
     for batch in batches:
-        if not len(batch):
+        table = pa.Table.from_batches([*([held] if held else []), batch]).combine_chunks()
+        if not len(table):
             continue
-        gram = batch.column("gram").to_numpy()
+        rows = np.stack([c.to_numpy() for c in table.columns])
+        new = np.flatnonzero(np.concatenate(([True], (rows[:, 1:] != rows[:, :-1]).any(axis=0))))
+        gram = rows[0, new]
         same = gram[1:] == gram[:-1]
-        keep = np.concatenate(([False], same)) | np.concatenate((same, [False]))
-        if held:
-            joined = held[0].column("gram")[0].as_py() == gram[0]
-            keep[0] |= joined
-            if joined or held[1]:
-                yield held[0]
-        held = batch.slice(len(batch) - 1), bool(keep[-1])
-        yield batch.slice(0, len(batch) - 1).filter(pa.array(keep[:-1]))
-    if held and held[1]:
-        yield held[0]
+        keep = np.concatenate(([recurs], same)) | np.append(same, False)
+        yield from table.take(pa.array(new[:-1][keep[:-1]])).to_batches()
+        held, recurs = table.slice(new[-1], 1).to_batches()[0], bool(keep[-1])
+    if recurs:
+        yield held
 
 
 def recurring_runs(texts: DataFrame, grams: Grams, width: int, longest: int, crowded: int) -> DataFrame:
@@ -109,7 +110,7 @@ def recurring_runs(texts: DataFrame, grams: Grams, width: int, longest: int, cro
     """
     found = stored(texts.mapInArrow(lambda batches: _runs(batches, grams, width, longest),
                                     "gram long, key long, run long")
-                   .repartition("gram").sortWithinPartitions("gram")
+                   .repartition("gram").sortWithinPartitions("gram", "key", "run")
                    .mapInArrow(_again, "gram long, key long, run long"), "recurring-runs")
     many = stored(found.groupBy("gram").count().where(F.col("count") > crowded)
                      .select(F.col("gram").alias("g"), F.lit(True).alias("c")), "crowded-grams")

@@ -29,9 +29,9 @@ from aerotrace.llm.text_batches import mixed, running_hash, span_hash, spread, t
 
 GRAM_BYTES = 48
 LONGEST_RUN = 256
-CROWDED = 4000
+CROWDED = 2500
 SPREAD = 1024
-SHARD_ROWS = 6000
+SHARD_ROWS = 2500
 #: A byte that no UTF-8 text contains.
 END = 0xFF
 #: Numbers from which on the first 7, 6, ... 1 of eight bytes are not all zero.
@@ -159,8 +159,11 @@ def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
                 again.add(first)
         extra = np.fromiter(again, np.int64, len(again))
         rows = np.concatenate((np.arange(len(spans)), extra))
-        yield pa.record_batch([pa.array(route[rows]), pa.array(crowded[rows].astype(bool)), pa.array(keys[rows]),
-                               pa.array(run[rows]), pa.array(spans + [None] * len(extra), pa.binary())],
+        spans += [None] * len(extra)
+        # Settled rows have nothing to look up, so any shard will do.
+        route = np.where([s is None for s in spans], keys[rows], route[rows]) if spans else route
+        yield pa.record_batch([pa.array(route), pa.array(crowded[rows].astype(bool)), pa.array(keys[rows]),
+                               pa.array(run[rows]), pa.array(spans, pa.binary())],
                               ["route", "crowded", "key", "run", "bytes"])
 
 

@@ -29,9 +29,9 @@ from aerotrace.llm.text_batches import running_hash, span_hash, text_slices, who
 GRAM_WORDS = 4
 LONGEST_RUN = 16
 #: Runs of one gram beyond which its phrases are dealt one by one.
-CROWDED = 20_000
+CROWDED = 5000
 NO_ID = sys.maxsize
-SHARD_ROWS = 1 << 15
+SHARD_ROWS = 5000
 OTHER = "\x00"
 
 
@@ -73,6 +73,7 @@ def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         for i in np.argsort(ids, kind="stable").tolist():
             if seen.setdefault(spans[i], ids[i]) < ids[i]:
                 spans[i] = None
+                route[i] = keys[i]  # nothing to look up, so any shard will do
         yield pa.record_batch([pa.array(route), pa.array(keys), pa.array(ids), pa.array(first << 16 | count),
                                pa.array(spans, pa.binary())], ["route", "key", "first_id", "run", "words"])
 
@@ -81,26 +82,33 @@ def _locate(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     """Windows of every passage that also start in a text with a smaller first_id."""
     for table in whole_groups(batches, ["route"], SHARD_ROWS):
         keys, ids, runs = (table.column(n).to_numpy() for n in ("key", "first_id", "run"))
-        passages = [None if w is None else w.split() for w in table.column("words").to_pylist()]
+        passages = table.column("words").to_pylist()
+        distinct = {passage: passage.split() for passage in passages if passage is not None}
+        # The smallest id of each passage and phrase; phrases in texts of two ids recur.
+        owners: dict[bytes, tuple[int, int]] = {}
+        for passage, own in zip(passages, ids.tolist()):
+            if passage is not None:
+                low, high = owners.get(passage, (own, own))
+                owners[passage] = min(low, own), max(high, own)
         # Each word that occurs twice or more gets a sign of its own.
         signs: dict[bytes, str] = {}
-        for passage in passages:
-            for word in passage or ():
-                signs[word] = OTHER if word not in signs else ""
-        number = 1
-        for word, sign in signs.items():
-            if not sign:
-                signs[word] = chr(number if number < 0xD800 else number + 0x800)
-                number += 1
-        lines = [None if p is None else "".join(map(signs.__getitem__, p)) for p in passages]
-
+        for passage, split in distinct.items():
+            shared = owners[passage][0] != owners[passage][1]
+            for word in split:
+                signs[word] = "" if shared or word in signs else OTHER
+        often = [word for word, sign in signs.items() if not sign]
+        for number, word in enumerate(often, 1):
+            signs[word] = chr(number if number < 0xD800 else number + 0x800)
+
+        lines = {passage: "".join(map(signs.__getitem__, split)) for passage, split in distinct.items()}
         lowest: dict[str, int] = {}
         recurs: set[str] = set()
-        for line, own in zip(lines, ids.tolist()):
-            for at in range(len(line) - length + 1 if line else 0):
+        for passage, line in lines.items():
+            own, high = owners[passage]
+            for at in range(len(line) - length + 1):
                 phrase = line[at:at + length]
                 low = lowest.setdefault(phrase, own)
-                if low != own:
+                if low != high or own != high:
                     recurs.add(phrase)
                     if own < low:
                         lowest[phrase] = own
@@ -108,16 +116,18 @@ def _locate(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         for phrase in recurs:
             if OTHER not in phrase:
                 automaton.add_word(phrase, lowest[phrase])
+        located: dict[bytes, list[tuple[int, int]]] = {}
         if len(automaton):
             automaton.make_automaton()
+            located = {passage: list(automaton.iter(line)) for passage, line in lines.items()}
         row, place, size = [], [], []
-        for i, (line, own, run) in enumerate(zip(lines, ids.tolist(), runs.tolist())):
-            if line is None:  # an equal passage with a smaller id was in the same slice
+        for i, (passage, own, run) in enumerate(zip(passages, ids.tolist(), runs.tolist())):
+            if passage is None:  # an equal passage with a smaller id was in the same slice
                 row.append(i)
                 place.append(run >> 16)
                 size.append(run & 0xFFFF)
-            elif len(automaton):
-                for end, low in automaton.iter(line):
+            else:
+                for end, low in located.get(passage, ()):
                     if low < own:
                         row.append(i)
                         place.append((run >> 16) + end - length + 1)

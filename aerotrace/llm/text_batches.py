@@ -102,30 +102,30 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str],
-                 least_rows: int = 1 << 16) -> Iterator[pa.Table]:
-    """Join sorted batches to tables that never cut a group of equal keys.
+                 rows: int = 1 << 16) -> Iterator[pa.Table]:
+    """Deal sorted batches out anew, as tables that never cut a group of equal keys.
 
-    Each table has ``least_rows`` rows or more, but for the last. Memory is
-    bounded by that and the largest group.
+    Each table ends with the group that holds its ``rows``-th row. Memory is
+    bounded by that, a batch and the largest group.
     """
     held: list[pa.RecordBatch] = []
-    rows = 0
+    count = 0
     for batch in batches:
-        if not batch.num_rows:
-            continue
         held.append(batch)
-        rows += batch.num_rows
-        if rows < least_rows:
+        count += len(batch)
+        if count < rows:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
-        same = np.ones(rows, bool)
+        new = np.zeros(count, bool)
         for key in keys:
             column = table.column(key)
-            same &= pc.equal(column, column[-1]).to_numpy(zero_copy_only=False)
-        cut = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
-        if cut:
-            yield table.slice(0, cut)
-        held = table.slice(cut).to_batches()
-        rows -= cut
-    if rows:
+            new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy()
+        starts = np.flatnonzero(new)
+        at = 0
+        while (next_ := np.searchsorted(starts, at + rows)) < len(starts):
+            yield table.slice(at, starts[next_] - at)
+            at = int(starts[next_])
+        held = table.slice(at).to_batches()
+        count -= at
+    if count:
         yield pa.Table.from_batches(held).combine_chunks()
