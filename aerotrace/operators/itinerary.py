@@ -34,9 +34,13 @@ def _is(country: Column, home: str) -> Column:
     return F.coalesce(country == F.lit(home), F.lit(False)).cast("long")
 
 
-def booking_blocks(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
+def booking_blocks(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY,
+                   by_month: bool = False) -> DataFrame:
     """Registered bookings with identical rows merged into one block.
 
+    With ``by_month`` each calendar month stands alone: passenger_id is then
+    the struct (passenger_id, year, month), and bookings without a day drop.
+
     Per block: ``n`` copies, ``per_copy`` visits and ``home_per_copy`` home
     visits in one copy, and (after ordering) ``start`` visits and
     ``home_before`` home visits of the passenger before the block.
@@ -53,6 +57,9 @@ def booking_blocks(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUN
                           + F.col("destination").isNotNull().cast("long"))
               .withColumn("home_per_copy", _is(F.col("origin"), home)
                           + _is(F.col("destination"), home)))
+    if by_month:
+        blocks = blocks.where(F.col("flight_day").isNotNull()).withColumn("passenger_id", F.struct(
+            "passenger_id", F.year("flight_day").alias("year"), F.month("flight_day").alias("month")))
     return ordered_prefix_sums(
         blocks, "passenger_id", TRAVEL_ORDER,
         {"start": F.col("n") * F.col("per_copy"),
@@ -106,6 +113,12 @@ def trips(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> D
         "passenger_id", *[F.col(c).cast("int").alias(c) for c in ("trip_no", "n_visits", "n_countries")])
 
 
+def trips_by_month(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
+    """Trips away from home, each passenger's calendar month taken alone."""
+    numbered = expand_blocks(booking_blocks(legs, passengers, home, by_month=True), home)
+    return _trips(numbered, home).select("passenger_id.*", "trip_no", "n_visits", "n_countries")
+
+
 def _trips(numbered: DataFrame, home: str) -> DataFrame:
     away = numbered.where(F.col("country") != home)
     return (away.groupBy("passenger_id", "trip_no")

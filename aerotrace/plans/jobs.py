@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from aerotrace.operators import (cotravel, groups, ingest, itinerary, legs as leg_ops,
                                  register, traffic)
-from aerotrace.plans import reports
+from aerotrace.plans import deliveries, reports
 from aerotrace.session import scratch_path, split_skewed_joins
 from aerotrace.sources import csv_files, inbound, tables
+from aerotrace.storage import stored
 
 JAN_APR = ("2017-01-01", "2017-04-30", 6)
 AUG_DEC = ("2017-08-01", "2017-12-31", 8)
@@ -190,6 +191,15 @@ def together_between_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      end_inclusive=False)
 
 
+def together_between_common_days_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both date-range pair reports with the range end excluded and the span over common days."""
+    legs, passengers = _both(spark, tables_dir)
+    one, two = (cotravel.together_between(legs, passengers, *bounds, span="common_days", end_inclusive=False)
+                .select(F.lit(f"flights-together-date-{i}").alias("report"), "*")
+                for i, bounds in enumerate((JAN_APR, AUG_DEC), 1))
+    return one.unionByName(two)
+
+
 def together_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cotravel.together_by_month(*_both(spark, tables_dir))
 
@@ -233,6 +243,10 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itinerary.trips(*_both(spark, tables_dir))
 
 
+def trips_by_passenger_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itinerary.trips_by_month(*_both(spark, tables_dir))
+
+
 def first_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itinerary.first_visits(*_both(spark, tables_dir)).select(
         "passenger_id", "pos", "country")
@@ -295,8 +309,61 @@ def inbound_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_inbound_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.new_legs(inbound.parse_leg_lines(_inbound(spark, tables_dir)),
-                           _legs(spark, tables_dir))
+    """Append the delivered new legs to a copy of the leg table; returns what was appended."""
+    legs = _legs(spark, tables_dir)
+    copy = scratch_path(spark, "legs")
+    legs.write.parquet(copy)
+    parsed = inbound.parse_leg_lines(_inbound(spark, tables_dir))
+    appended = stored(ingest.new_legs(parsed, legs), "appended-legs")
+    ingest.append_new_legs(spark, parsed, copy, loaded_at="2018-02-01 00:00:00")
+    return appended
+
+
+def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all delivered files into fresh tables and account for every file."""
+    return deliveries.load_deliveries(_inbound(spark, tables_dir), *_both(spark, tables_dir),
+                                      scratch_path(spark, "load"))
+
+
+def reports_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report lines that the delivery adds, removes or changes."""
+    legs, passengers = _both(spark, tables_dir)
+    after, _, register = deliveries.loaded_tables(_inbound(spark, tables_dir), legs, passengers)
+    out = scratch_path(spark, "reports-load")
+    changed = reports.differing_lines(
+        reports.written_lines(legs, passengers, f"{out}/before").drop("first_date", "last_date")
+        .withColumns({c: F.lit(None).cast("date") for c in ("first_date", "last_date")}),
+        reports.written_lines(after, register, f"{out}/after").drop("first_date", "last_date")
+        .withColumns({c: F.lit(None).cast("date") for c in ("first_date", "last_date")}))
+    return changed.select("report", "id_1", "id_2", F.col("value_1").alias("old_value"),
+                          F.col("value_2").alias("new_value"))
+
+
+def compare_report_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report lines on which the loop and the dataframe settings disagree."""
+    legs, passengers = _both(spark, tables_dir)
+    out = scratch_path(spark, "reports-compared")
+    compared = [name for name in reports.REPORTS if name not in ("flights-per-month", "top-flyers")]
+    loop, frame = (reports.written_lines(legs, passengers, f"{out}/{v}", reports.VARIANTS[v], compared)
+                   for v in ("loop", "dataframe"))
+    return reports.differing_lines(loop, frame).select(
+        "report", "id_1", "id_2", F.col("value_1").alias("loop_value"), F.col("value_2").alias("dataframe_value"),
+        *[F.col(f"{c}_{s}").alias(f"{v}_{c}") for s, v in ((1, "loop"), (2, "dataframe"))
+          for c in ("first_date", "last_date")])
+
+
+def export_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write register and legs as CSV for other programs, and read both back."""
+    out = scratch_path(spark, "export")
+    parts = []
+    for name, table, header, types in (
+            ("passengers", tables.read_passengers(spark, tables_dir), csv_files.PASSENGER_HEADER, csv_files.PASSENGER_TYPES),
+            ("flightData", _legs(spark, tables_dir), csv_files.LEG_HEADER, csv_files.LEG_TYPES)):
+        csv_files.write_csv(table.select(*header.values()), f"{out}/{name}.csv", list(header), quote_empty=False)
+        parts.append(csv_files.read_csv_bound(spark, f"{out}/{name}.csv", header, types, line_breaks=True)
+                     .select(F.lit(name).alias("file"), "*"))
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).select(
+        "file", "passenger_id", "flight_id", "origin", "destination", "flight_date", "first_name", "last_name")
 
 
 def upsert_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
