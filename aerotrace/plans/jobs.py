@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrace.operators import (cotravel, groups, ingest, itinerary, legs as leg_ops,
-                                 register, traffic)
+                                 plausibility, register, traffic)
 from aerotrace.plans import deliveries, reports
 from aerotrace.session import scratch_path, split_skewed_joins
 from aerotrace.sources import csv_files, inbound, tables
@@ -247,6 +247,10 @@ def trips_by_passenger_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itinerary.trips_by_month(*_both(spark, tables_dir))
 
 
+def impossible_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plausibility.impossible_days(*_both(spark, tables_dir))
+
+
 def first_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itinerary.first_visits(*_both(spark, tables_dir)).select(
         "passenger_id", "pos", "country")
