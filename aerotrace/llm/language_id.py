@@ -44,8 +44,8 @@ class Fit:
     are used, none longer than ``most_chars``.
     """
 
-    docs_per_language: int = 400
-    most_chars: int = 20_000
+    docs_per_language: int = 300
+    most_chars: int = 10_000
     steps: int = 150
     sequences: int = 192
     length: int = 48
