@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from aerotrace.llm.storage import stored
 from aerotrace.llm.text_batches import text_slices
 
+BATCH_TEXTS = 2000
+
 #: (bytes, offsets) of many texts -> gram hashes, and first and last window start of each text
 Grams = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -32,7 +34,10 @@ def text_key(text: str = "text"):
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """key and text, with repeats of a text in one task left out."""
+    """key and text, with repeats of a text in one task left out.
+
+    Sets the session's Arrow batches to ``BATCH_TEXTS`` rows.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -43,6 +48,8 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
                 seen.add(key)
             yield batch.filter(pa.array(new, pa.bool_()))
 
+    # Whole texts travel to Python and back several times; small batches bound their memory.
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
     return (docs.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
             .mapInArrow(run, "key long, text string"))
 
