@@ -4,7 +4,9 @@ Two equal windows (of bytes or of words) contain the same short grams, so the
 lowest gram hash in them is the same. Consecutive windows mostly have the same
 lowest gram; such a run of windows is one row. A window can only recur if its
 run's lowest gram occurs in another run, which drops most of a corpus before
-any text is moved. Nothing that recurs is lost; what is left is compared
+any text is moved. Equal windows can also lie in one run, if its lowest gram
+stands there more than once; where that counts, such a run is cut in two, so
+that its gram recurs. Nothing that recurs is lost; what is left is compared
 exactly by the callers.
 
 Equal texts are worked on once. A text is known by its 64-bit hash; the chance
@@ -67,7 +69,8 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:size], ahead[width - 1:len(values)])
 
 
-def _runs(batches: Iterator[pa.RecordBatch], grams: Grams, width: int, longest: int) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], grams: Grams, width: int, longest: int,
+          within: bool) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in text_slices(batches):
         values, first, last = grams(data, offsets)
         low = lowest(values, width)
@@ -75,9 +78,16 @@ def _runs(batches: Iterator[pa.RecordBatch], grams: Grams, width: int, longest:
         total = int(counts.sum())
         text = np.repeat(np.arange(len(batch)), counts)
         turn = np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts)
-        low = low[first[text] + turn]
+        at = first[text] + turn
+        low = low[at]
         cut = np.ones(total, bool)
         cut[1:] = (low[1:] != low[:-1]) | (text[1:] != text[:-1])
+        if within:
+            # A window that starts with the lowest gram, followed by one with the same lowest gram:
+            # it stands again further on. Equal windows of a run always have such a place between them.
+            again = np.flatnonzero(~cut[1:] & (values[at[:-1]] == low[:-1])) + 1
+            _, earliest = np.unique(np.cumsum(cut)[again], return_index=True)
+            cut[again[earliest]] = True
         begin = np.flatnonzero(cut)
         since = np.arange(total) - np.repeat(begin, np.diff(np.append(begin, total)))
         begin = np.flatnonzero(since % longest == 0)
@@ -108,14 +118,16 @@ def _again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def recurring_runs(texts: DataFrame, grams: Grams, width: int, longest: int, crowded: int) -> DataFrame:
+def recurring_runs(texts: DataFrame, grams: Grams, width: int, longest: int, crowded: int,
+                   within: bool = False) -> DataFrame:
     """For each text the runs of windows that may recur: key, runs.
 
     ``runs`` is an array of (gram, run, crowded); run holds the first window
     and the number of windows (in the last 16 bits), ``longest`` at most.
     Crowded grams have more than ``crowded`` runs, too many for one task.
+    Windows that recur only in their own text count if ``within`` is set.
     """
-    found = stored(texts.mapInArrow(lambda batches: _runs(batches, grams, width, longest),
+    found = stored(texts.mapInArrow(lambda batches: _runs(batches, grams, width, longest, within),
                                     "gram long, key long, run long")
                    .repartition("gram").sortWithinPartitions("gram", "key", "run")
                    .mapInArrow(_again, "gram long, key long, run long"), "recurring-runs")

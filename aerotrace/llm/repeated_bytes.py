@@ -265,7 +265,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, digest: bool = Fal
     """
     texts = distinct_texts(docs)
     width = length - min(GRAM_BYTES, length) + 1
-    runs = recurring_runs(texts, _byte_grams(length), width, LONGEST_RUN, CROWDED)
+    runs = recurring_runs(texts, _byte_grams(length), width, LONGEST_RUN, CROWDED, within=True)
     found = stored(texts.join(runs, "key").select("key", "text", "runs")
                    .mapInArrow(lambda batches: _passages(batches, length),
                                "route long, crowded boolean, key long, run long, bytes binary")

@@ -72,6 +72,21 @@ def test_equals_plain_search(spark, made_up_rows, monkeypatch, crowded):
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[r.doc_id], r.doc_id
 
 
+def test_passages_that_repeat_only_within_themselves(spark):
+    rng = random.Random(6)
+    texts = ["a" * 300, "b" * 201, "c" * 200]
+    for period in (2, 7, 48, 90, 150, 199):
+        unit = "".join(rng.choices("defghijk é", k=period))
+        texts += ["".join(rng.choices("lmnop", k=60)) + (unit * 300)[rng.randrange(period):][:size]
+                  + "".join(rng.choices("qrstu", k=60)) for size in (period + 199, period + 201, 450)]
+        rng.shuffle(texts)
+    rows = [(i, t, "other") for i, t in enumerate(texts)]
+    want = plain(rows, 200)
+    assert sum(n > 0 for _, n, _, _ in want.values()) > 12
+    for r in remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA)).collect():
+        assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[r.doc_id], r.doc_id
+
+
 def test_null_and_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c " * 50, ""), (1, "a b c " * 50, ""), (1, "q", ""), (1, "q", "")], SCHEMA)
     got = sorted((r.doc_id or 0, r.n_removed, r.n_spans) for r in remove_repeated_bytes(docs).collect())
