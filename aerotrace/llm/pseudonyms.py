@@ -182,15 +182,23 @@ class Pseudonyms:
         return _fill(text, f"{self._other(number, 10**9, 'ssn', valid):09d}") if valid(number) else None
 
     def phone(self, text: str) -> str | None:
-        """Ten digits whose area and exchange do not start with 0 or 1."""
+        """Ten digits whose area and exchange do not start with 0 or 1, or any ten after +1.
+
+        The country code marks a telephone number whatever its area. Numbers
+        outside the numbering plan are permuted among themselves.
+        """
         digits = re.sub("[^0-9]", "", text)
         country, number = digits[:-10], digits[-10:]
 
         def valid(n: int) -> bool:
             return n // 10**9 > 1 and n // 10**6 % 10 > 1
-        if not valid(int(number)):
+        if valid(int(number)):
+            other = self._other(int(number), 10**10, "phone", valid)
+        elif text.startswith("+"):
+            other = self._other(int(number), 10**10, "phone", lambda n: not valid(n))
+        else:
             return None
-        return _fill(text, country + str(self._other(int(number), 10**10, "phone", valid)))
+        return _fill(text, f"{country}{other:010d}")
 
     def abroad(self, text: str) -> str | None:
         """International numbers of 8 to 15 digits; the first two stay."""

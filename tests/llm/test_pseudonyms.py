@@ -14,7 +14,8 @@ from aerotrace.llm.pseudonyms import Pseudonyms, _luhn, _mod97, pseudonymise
 KEY = b"a key for the test"
 VALUES = ["jo.22@mail.example.com", "4539578763621486", "4539 5787 6362 1486", "3782 822463 10005",
           "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "193.195.198.107", "2021-03-04",
-          "29.02.2020", "3/4/1999", "219-09-9999", "+1 (323) 555-9830", "323-555-9830", "+44 20 7946 0958"]
+          "29.02.2020", "3/4/1999", "219-09-9999", "+1 (323) 555-9830", "323-555-9830", "+44 20 7946 0958",
+          "+1 (045) 555-2210", "+1 (145) 555-2210", "+1 345-055-2210", "+10455552210"]
 LEFT_ALONE = ["4539578763621487", "GB83 WEST 1234 5698 7654 32", "300.1.2.3", "2021-02-30", "000-12-3456",
               "version 4.0", "password=4539578763621486ab", "(123) 555-0000", "a@b", "3.4539578763621486"]
 
@@ -55,6 +56,13 @@ def test_small_forms_are_permuted_one_to_one():
     assert len({names.replace(d) for d in days}) == len(days)
 
 
+def test_phone_numbers_of_all_areas_are_one_to_one():
+    names = Pseudonyms(KEY)
+    numbers = [f"+1 ({area:03d}) 555-2210" for area in range(1000)]
+    assert len({names.replace(n) for n in numbers}) == 1000
+    assert names.replace("+10455552210")[2:] == re.sub("[^0-9]", "", names.replace("+1 (045) 555-2210"))[1:]
+
+
 def test_rows_columns_and_odd_texts(spark):
     docs = spark.createDataFrame(
         [(1, None, "x"), (None, "", None), (2, "no data", "y"), (2, "no data", "y"),
