@@ -272,17 +272,19 @@ def held_out():
 def sample_for_fit(docs: DataFrame, fit: Fit = Fit()) -> list[tuple[str, str]]:
     """Labelled texts for fitting, about as many of each language.
 
-    A text is taken if its hash lies below the share of its language that is
-    needed, so the same table always gives the same sample.
+    A text is taken if its hash lies below the share of its language's
+    different texts that is needed, so the same table always gives the same
+    sample. Copies of a text count once.
     """
     usable = docs.where(F.col("lang").isNotNull() & ~held_out()
                         & (F.length("text") <= fit.most_chars)).select("text", "lang")
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    counts = {r.lang: r.texts for r in usable.groupBy("lang")
+              .agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     wanted = F.lit(False)
     for lang, count in sorted(counts.items()):
         wanted |= (F.col("lang") == lang) & (chance < fit.docs_per_language / count)
-    return [(r.text, r.lang) for r in usable.where(wanted).collect()]
+    return [(r.text, r.lang) for r in usable.where(wanted).distinct().collect()]
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

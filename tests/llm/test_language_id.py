@@ -49,6 +49,15 @@ def test_held_out_documents_and_code_switching(spark):
     assert row.lang_pred == "de" and 0.6 < row.score < 0.9
 
 
+def test_copies_count_once_in_the_sample(spark):
+    copies = spark.range(6000).selectExpr("id doc_id", "concat('ein Satz ', id % 6) text", "'de' lang")
+    others = spark.range(6000, 9000).selectExpr("id doc_id", "concat('a line ', id) text", "'en' lang")
+    rows = lid.sample_for_fit(copies.union(others), lid.Fit(docs_per_language=100))
+    german = [text for text, lang in rows if lang == "de"]
+    assert sorted(german) == [f"ein Satz {i}" for i in range(6)]
+    assert 60 < len(rows) - len(german) < 140
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, None, "en"), (2, "", "en"), (3, "12 “!” —", "en"), (None, "the and of", None), (5, "x " * 90_000, "en")],
