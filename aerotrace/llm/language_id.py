@@ -29,6 +29,8 @@ from aerotrace.llm.text_batches import running_hash, span_hash, spread, text_sli
 UNKNOWN = "und"
 BUCKETS = 1 << 17
 BLOCK = 32
+#: Texts whose words are found at once when fitting.
+FIT_TEXTS = 64
 #: A word speaks at most e^12 times more for one language than for another.
 MOST = 12.0
 
@@ -41,11 +43,11 @@ class Fit:
     """How the model is fitted.
 
     At most about ``docs_per_language`` labelled documents of each language
-    are used, none longer than ``most_chars``.
+    are used, of long ones the first ``most_chars`` characters.
     """
 
-    docs_per_language: int = 300
-    most_chars: int = 10_000
+    docs_per_language: int = 400
+    most_chars: int = 20_000
     steps: int = 150
     sequences: int = 192
     length: int = 48
@@ -72,12 +74,12 @@ def _features(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray,
               known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all words in a row, and where each word's begin."""
     lengths = ends - starts
-    row = np.arange(len(starts))
+    row = np.arange(len(starts), dtype=np.int32)
     rows, numbers = [], []
 
     def add(where: np.ndarray, a: np.ndarray, b: np.ndarray, salt: int) -> None:
         rows.append(where)
-        numbers.append(((span_hash(sums, a, b) + np.uint64(salt)) % np.uint64(BUCKETS)).astype(np.int64))
+        numbers.append(((span_hash(sums, a, b) + np.uint64(salt)) % np.uint64(BUCKETS)).astype(np.int32))
 
     for n in (1, 2, 3, 4):
         fits = lengths >= n
@@ -92,7 +94,7 @@ def _features(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         at = np.minimum(np.searchsorted(known, word), len(known) - 1)
         hit = known[at] == word
         rows.append(row[hit])
-        numbers.append(BUCKETS + at[hit])
+        numbers.append((BUCKETS + at[hit]).astype(np.int32))
     where = np.concatenate(rows)
     order = np.argsort(where, kind="stable")
     return np.concatenate(numbers)[order], np.searchsorted(where[order], row)
@@ -130,6 +132,29 @@ def _marginals(votes: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
     return both / both.sum(axis=2, keepdims=True), pairs
 
 
+def _labelled_words(rows: list[tuple[str, str]], number: dict[str, int]) -> tuple[np.ndarray, np.ndarray, dict[int, bytes]]:
+    """Hash and language of every word in a row, and how each different word is spelt.
+
+    Works on a few texts at a time, as running sums take many times their size.
+    """
+    hashes, labels, spelt = [], [], {}
+    for at in range(0, len(rows), FIT_TEXTS):
+        part = rows[at:at + FIT_TEXTS]
+        lower = [text.lower().encode() for text, _ in part]
+        raw = b"\n".join(lower) + b"\n"
+        data = np.frombuffer(raw, np.uint8)
+        starts, ends = _word_spans(data)
+        found = span_hash(running_hash(data), starts, ends)
+        text = np.searchsorted(np.cumsum([len(t) + 1 for t in lower]), starts, "right")
+        hashes.append(found)
+        labels.append(np.array([number[lang] for _, lang in part], np.int32)[text])
+        different, first = np.unique(found, return_index=True)
+        for word, a, b in zip(different.tolist(), starts[first].tolist(), ends[first].tolist()):
+            if word not in spelt:
+                spelt[word] = raw[a:b]
+    return np.concatenate(hashes), np.concatenate(labels), spelt
+
+
 def fit_model(rows: list[tuple[str, str]], fit: Fit = Fit()) -> Model:
     """Fit the field on (text, language) rows by stochastic gradient steps."""
     if not rows:
@@ -137,17 +162,14 @@ def fit_model(rows: list[tuple[str, str]], fit: Fit = Fit()) -> Model:
     rng = np.random.default_rng(fit.seed)
     rows = sorted(rows)
     languages = sorted({lang for _, lang in rows})
-    data = np.frombuffer("\n".join(text.lower() for text, _ in rows).encode() + b"\n", np.uint8)
-    ends_of = np.cumsum([len(text.lower().encode()) + 1 for text, _ in rows])
-    starts, ends = _word_spans(data)
-    sums = running_hash(data)
-    hashes, first, which, counts = np.unique(span_hash(sums, starts, ends), return_index=True,
-                                             return_inverse=True, return_counts=True)
+    found, label, spelt = _labelled_words(rows, {lang: i for i, lang in enumerate(languages)})
+    hashes, which, counts = np.unique(found, return_inverse=True, return_counts=True)
     known = hashes[counts >= 3]
-    features, begins = _features(sums, starts[first], ends[first], known)
+    different = [spelt[word] for word in hashes.tolist()]
+    ends = np.cumsum([len(word) for word in different], dtype=np.int64)
+    starts = np.append(0, ends)[:-1]
+    features, begins = _features(running_hash(np.frombuffer(b"".join(different), np.uint8)), starts, ends, known)
     sizes = np.diff(np.append(begins, len(features)))
-    number = {lang: i for i, lang in enumerate(languages)}
-    label = np.array([number[lang] for _, lang in rows])[np.searchsorted(ends_of, starts, "right")]
     model = Model(languages, np.zeros((BUCKETS + len(known), len(languages)), np.float32),
                   np.zeros((len(languages), len(languages))), known)
     by_language = [np.flatnonzero(label == i) for i in range(len(languages))]
@@ -276,8 +298,8 @@ def sample_for_fit(docs: DataFrame, fit: Fit = Fit()) -> list[tuple[str, str]]:
     different texts that is needed, so the same table always gives the same
     sample. Copies of a text count once.
     """
-    usable = docs.where(F.col("lang").isNotNull() & ~held_out()
-                        & (F.length("text") <= fit.most_chars)).select("text", "lang")
+    usable = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
+              .select(F.substring("text", 1, fit.most_chars).alias("text"), "lang"))
     counts = {r.lang: r.texts for r in usable.groupBy("lang")
               .agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)

@@ -58,6 +58,12 @@ def test_copies_count_once_in_the_sample(spark):
     assert 60 < len(rows) - len(german) < 140
 
 
+def test_languages_with_only_long_texts_are_learned(spark):
+    docs = spark.range(40).selectExpr("id doc_id", "concat(id, repeat(' der Mann und die Frau', 1500)) text", "'de' lang")
+    rows = lid.sample_for_fit(docs)
+    assert rows and {(len(text), lang) for text, lang in rows} == {(lid.Fit().most_chars, "de")}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, None, "en"), (2, "", "en"), (3, "12 “!” —", "en"), (None, "the and of", None), (5, "x " * 90_000, "en")],
