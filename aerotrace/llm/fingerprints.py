@@ -162,15 +162,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` without near duplicates: one document of each group stays.
 
-    That is the one with the smallest doc_id; of several rows with that
-    doc_id, one stays. Rows without doc_id all stay, as nothing names them.
+    That is the one with the smallest doc_id; of several rows of the group
+    with that doc_id, one stays. Unrelated texts that share a doc_id are in
+    groups of their own. Rows without doc_id all stay, as nothing names them.
     Columns may have any names.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    kept = stored(found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
+    # With its text's hash a doc_id names one text, and the lowest such name one group.
+    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    found = near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = stored(found.where("doc_id = component_id").select(
+        F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash")).distinct(), "kept")
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"),
                          F.xxhash64("text").alias("text_hash"))
-    turn = F.row_number().over(Window.partitionBy("kept_id").orderBy("text_hash"))
-    named = (packed.join(kept, F.col("id") == F.col("kept_id")).withColumn("turn", turn)
+    turn = F.row_number().over(Window.partitionBy("kept_id", "kept_hash").orderBy("kept_hash"))
+    named = (packed.join(kept, (F.col("id") == F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")))
+             .withColumn("turn", turn)
              .where("turn = 1").select("row.*"))
     return named.unionByName(docs.where("doc_id is null"))

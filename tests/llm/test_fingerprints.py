@@ -70,3 +70,10 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = fingerprints.near_duplicates(docs).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (0, 1), (1, 1), (1, 1)]
     assert fingerprints.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unrelated_texts_with_one_id_all_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (1, "a b c", "x"), (1, "A  b c", "x"), (2, "a b c", "x"),
+                                  (1, "quite another text", "y"), (None, "a b c", "z")], SCHEMA)
+    got = fingerprints.without_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, "z"), (1, "x"), (1, "y")]
