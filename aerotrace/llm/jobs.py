@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm import (byte_bpe, fingerprints, language_id, nearest_vectors, pseudonyms, repeated_bytes,
-                           repeated_phrases, secrets, source_mix, vector_links)
+from aerotrace.llm import (byte_bpe, fingerprints, language_id, line_quality, nearest_vectors, pseudonyms,
+                           repeated_bytes, repeated_phrases, secrets, source_mix, vector_links)
 from aerotrace.sources.tables import read_table
 
 
@@ -90,3 +90,10 @@ def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every text without strings of 200 bytes that occur twice."""
     left = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"), length=200, digest=True)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.col("kept").alias("kept_sha256"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every text, and whether enough of it is left after cleaning its lines."""
+    found = line_quality.measured(read_table(spark, tables_dir, "documents"))
+    return found.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept", "n_lost")
