@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrace.llm import (byte_bpe, fingerprints, language_id, line_quality, nearest_vectors, pseudonyms,
-                           repeated_bytes, repeated_phrases, secrets, source_mix, vector_links)
+                           repeated_bytes, repeated_phrases, secrets, source_mix, vector_links, whitening)
 from aerotrace.sources.tables import read_table
 
 
@@ -97,3 +97,9 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = line_quality.measured(read_table(spark, tables_dir, "documents"))
     return found.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", "kept", "n_lost")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the 8 main axes; a deviation that passes 64 bits is null."""
+    found = whitening.whitened(read_table(spark, tables_dir, "embeddings"), count=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
