@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm import (byte_bpe, fingerprints, language_id, line_quality, nearest_vectors, pseudonyms,
-                           repeated_bytes, repeated_phrases, secrets, source_mix, vector_links, whitening)
+from aerotrace.llm import (byte_bpe, collocations, fingerprints, language_id, line_quality, nearest_vectors,
+                           pseudonyms, repeated_bytes, repeated_phrases, secrets, source_mix, vector_links, whitening)
 from aerotrace.sources.tables import read_table
 
 
@@ -103,3 +103,8 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector on the 8 main axes; a deviation that passes 64 bits is null."""
     found = whitening.whitened(read_table(spark, tables_dir, "embeddings"), count=8)
     return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of two and three words of every language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), least=10, first=2000)
