@@ -62,7 +62,8 @@ class _Best:
             left = np.arange(len(ids))
             for own, other in zip(self.levels, levels):
                 most = own[part] @ other[left].T
-                left = left[(most * (1 + 1e-9) + 1e-6 >= least[:, None]).any(axis=0)]
+                # Room for rounding, also below zero, so that equal scores are never passed over.
+                left = left[(most + np.abs(most) * 1e-9 + 1e-6 >= least[:, None]).any(axis=0)]
             if not len(left):
                 continue
             score = self.rows[part] @ rows[left].T

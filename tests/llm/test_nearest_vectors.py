@@ -40,3 +40,10 @@ def test_few_rows_and_empty_table(spark):
     got = nearest_vectors.top_scores(table, table.where("vec_id = 0"))
     assert [tuple(r) for r in got.collect()] == [(0, 1, 1, 128 * 256)]
     assert nearest_vectors.top_scores(table.limit(0), table).count() == 0
+
+
+def test_ties_below_zero_go_to_the_smallest_ids(spark):
+    rows = [(0, [100.0] * 4, "")] + [(i, [-100.0] * 4, "") for i in range(6000, 0, -1)]
+    table = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    got = nearest_vectors.top_scores(table, table.where("vec_id = 0"))
+    assert [r.vec_id for r in got.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
