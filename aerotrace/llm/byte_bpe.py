@@ -8,7 +8,8 @@ names the next merge. A merge changes three leaves (the pair itself and its
 live neighbours), whose paths to the root are updated in logarithmic time.
 
 The trees of all distinct pieces of one length class are rows of one array,
-so a merge step runs for all of them at once.
+so a merge step runs for all of them at once. A very long piece has no others
+to share its steps with, and gets a tree of its own in plain lists.
 """
 
 from __future__ import annotations
@@ -30,11 +31,21 @@ from aerotrace.llm.text_batches import running_hash, span_hash, spread, text_sli
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SLICE_BYTES = 2 << 20
 TREE_CELLS = 1 << 18
+#: Bytes from which a piece is merged on its own.
+LONG_PIECE = 4096
 NONE = np.int64(1) << 60
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Code points that Unicode calls white space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+#: First and last of the letters and of the numbers that Unicode 16 added, which older tables of Python lack.
+NEW_LETTERS = [(0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65),
+               (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E),
+               (0x11390, 0x113B5), (0x113B7, 0x113B7), (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0),
+               (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C), (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED),
+               (0x1E5F0, 0x1E5F0)]
+NEW_NUMBERS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79),
+               (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
 #: Endings that are a piece of their own after an apostrophe.
 SHORT_ENDINGS = ["s", "t", "m", "d"]
 LONG_ENDINGS = ["re", "ve", "ll"]
@@ -46,6 +57,9 @@ def _kinds() -> np.ndarray:
     kinds = np.array([first.get(unicodedata.category(chr(c))[0], OTHER)
                       for c in range(sys.maxunicode + 1)], np.uint8)
     kinds[WHITE_SPACE] = SPACE
+    for kind, spans in ((LETTER, NEW_LETTERS), (NUMBER, NEW_NUMBERS)):
+        for first_one, last_one in spans:
+            kinds[first_one:last_one + 1] = kind
     return kinds
 
 
@@ -65,6 +79,7 @@ class Vocabulary:
         pairs = sorted((tokens[t[:cut]] * size + tokens[t[cut:]], rank) for t, rank in tokens.items()
                        for cut in range(1, len(t)) if t[:cut] in tokens and t[cut:] in tokens)
         self.size = size
+        self.merges = dict(pairs)
         self.pairs, self.merged = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
 
     @classmethod
@@ -151,6 +166,49 @@ def _merge(tokens: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> n
     return tokens
 
 
+def _merge_long(tokens: list[int], vocabulary: Vocabulary) -> list[int]:
+    """Merge the byte tokens of one long piece.
+
+    As in ``_merge``, the root is the leftmost pair of the lowest rank; a
+    change climbs only as far as it alters a node.
+    """
+    size, merges = vocabulary.size, vocabulary.merges
+    count = len(tokens)
+    width = 1 << (count - 1).bit_length()
+    none = int(NONE)
+    tree = [none] * (2 * width)
+
+    def leaf(at: int, right: int) -> int:
+        rank = merges.get(tokens[at] * size + tokens[right]) if right < count else None
+        return none if rank is None else rank * width + at
+
+    def change(at: int, value: int) -> None:
+        node = width + at
+        while node and tree[node] != value:
+            tree[node] = value
+            node >>= 1
+            a, b = tree[2 * node], tree[2 * node + 1]
+            value = a if a < b else b
+
+    tree[width:width + count] = [leaf(i, i + 1) for i in range(count)]
+    for node in range(width - 1, 0, -1):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    after = list(range(1, count + 1))
+    before = list(range(-1, count))
+    while (best := tree[1]) < none:
+        merged, at = divmod(best, width)
+        gone = after[at]
+        right, left = after[gone], before[at]
+        tokens[at], tokens[gone] = merged, -1
+        after[at] = right
+        before[right] = at
+        change(gone, none)
+        change(at, leaf(at, right))
+        if left >= 0:
+            change(left, leaf(left, at))
+    return [t for t in tokens if t >= 0]
+
+
 def encode_pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
                   vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all pieces in a row, and how many each piece has."""
@@ -161,7 +219,12 @@ def encode_pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
     parts: list[tuple[np.ndarray, np.ndarray]] = []
     known = np.flatnonzero(whole >= 0)
     parts.append((known, whole[known]))
-    rest = np.flatnonzero(whole < 0)
+    for piece in np.flatnonzero((whole < 0) & (lengths >= LONG_PIECE)).tolist():
+        a = int(starts[piece])
+        ids = _merge_long(vocabulary.single[data[a:a + int(lengths[piece])]].tolist(), vocabulary)
+        counts[piece] = len(ids)
+        parts.append((np.full(len(ids), piece), np.array(ids, np.int64)))
+    rest = np.flatnonzero((whole < 0) & (lengths < LONG_PIECE))
     width_of = 1 << np.ceil(np.log2(np.maximum(lengths, 2))).astype(np.int64)
     for width in np.unique(width_of[rest]).tolist():
         members = rest[width_of[rest] == width]

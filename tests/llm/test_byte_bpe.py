@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import random
+import sys
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -24,7 +26,8 @@ def library():
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, library):
     rng = random.Random(7)  # texts made up for the test
-    texts = [None, "", " ", "x  ", "'", "it's 'sam' they'll''s", "a" * 20_000, "word " * 3000]
+    texts = [None, "", " ", "x  ", "'", "it's 'sam' they'll''s", "a" * 20_000, "word " * 3000,
+             "".join(rng.choices("abcdefé", k=90_000)), "\u1c89's \U00010d40's"]
     texts += ["".join(rng.choices(SIGNS, k=rng.randrange(50))) for _ in range(1500)]
     docs = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)],
                                  "doc_id long, text string, ids string")
@@ -42,3 +45,12 @@ def test_null_ids_and_empty_table(spark):
     assert byte_bpe.decode(byte_bpe.encode(docs.limit(0))).count() == 0
     missing = spark.createDataFrame([(1, None)], "doc_id long, ids array<int>")
     assert bytes(byte_bpe.decode(missing).first().decoded) == b""
+
+
+def test_every_sign_is_classed_as_in_the_library(library):
+    signs = [chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c <= 0xDFFF]
+    for kind, pattern in ((byte_bpe.LETTER, r"\p{L}"), (byte_bpe.NUMBER, r"\p{N}"), (byte_bpe.SPACE, r"\s")):
+        only = tiktoken.Encoding("one", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        found = {ord(c) for at in range(0, len(signs), 20_000)
+                 for c in bytes(only.encode_ordinary("".join(signs[at:at + 20_000]))).decode()}
+        assert found == set(np.flatnonzero(byte_bpe._kinds() == kind).tolist())
