@@ -8,6 +8,7 @@ from aerotrace.functions.columns import (
     has_time_suffix,
     leg_route,
     null_safe_key,
+    trimmed,
 )
 
 __all__ = [
@@ -17,4 +18,5 @@ __all__ = [
     "has_time_suffix",
     "leg_route",
     "null_safe_key",
+    "trimmed",
 ]

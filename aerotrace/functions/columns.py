@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+# Blank, tab, line breaks, vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\f"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(text: Column | str) -> Column:
+    """The text without white space at its ends."""
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
+
+
 def day_of(text: Column | str) -> Column:
     """The calendar day in the first ten characters of the trimmed text.
 
@@ -20,19 +29,19 @@ def day_of(text: Column | str) -> Column:
     ``yyyy-MM-dd`` day (``2017-02-30``, ``n/a``, ``30/04/2017``). Whatever
     follows the day, such as a time, is ignored; no time zone applies.
     """
-    head = F.substring(F.trim(_col(text)), 1, 10)
+    head = F.substring(trimmed(text), 1, 10)
     return F.when(head.rlike(DAY_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def has_time_suffix(text: Column | str) -> Column:
     """True when a valid day is followed by more text, such as a time."""
-    return day_of(text).isNotNull() & (F.length(F.trim(_col(text))) > 10)
+    return day_of(text).isNotNull() & (F.length(trimmed(text)) > 10)
 
 
 def clean_country(text: Column | str) -> Column:
-    """Trim spaces, keep case, and read empty text as null."""
-    trimmed = F.trim(_col(text))
-    return F.when(trimmed != "", trimmed)
+    """Trim white space, keep case, and read empty text as null."""
+    country = trimmed(text)
+    return F.when(country != "", country)
 
 
 def leg_route(origin: Column | str, destination: Column | str) -> Column:

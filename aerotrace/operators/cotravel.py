@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotrace.functions import day_of
+from aerotrace.functions import day_bits, day_of
+from aerotrace.operators.overlap import PAIR, shared_flights
 from aerotrace.operators.ranking import top_k
 from aerotrace.operators.register import registered_legs
 from aerotrace.operators.traffic import passenger_flights
 from aerotrace.storage import stored
 
-PAIR = ["passenger_1_id", "passenger_2_id"]
+#: Shared flights from which pairs meet on rare flights only; for fewer, nearly all flights would count as rare.
+LEAST_FOR_OVERLAP = 4
 
 
 def _sides(df: DataFrame, join_cols: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -86,20 +88,24 @@ def together(legs: DataFrame, passengers: DataFrame, min_shared: int = 3,
     return counted.where(F.col("n_flights_together") >= min_shared)
 
 
-def passenger_days(legs: DataFrame, passengers: DataFrame, start: str | None = None,
-                   end: str | None = None, end_inclusive: bool = True) -> DataFrame:
-    """Sorted distinct days per registered passenger with a flight id.
+def passenger_days(legs: DataFrame, passengers: DataFrame) -> DataFrame:
+    """The days on which each registered passenger has a booking with a flight id, as a bitmap."""
+    return day_sets(registered_legs(legs, passengers).where(F.col("flight_id").isNotNull())
+                    .select("passenger_id", day_of("flight_date").alias("day"))
+                    .where(F.col("day").isNotNull()))
 
-    The array holds distinct calendar days, so its length is bounded by the
-    days the data covers, not by how many rows a passenger has; the partial
-    aggregate builds it per task before the shuffle.
+
+def day_sets(dated: DataFrame) -> DataFrame:
+    """(passenger_id, days) from rows (passenger_id, day); see ``day_bits`` for the sets.
+
+    A set is bounded by the calendar, not by how many rows a passenger has.
+    The sets are written, so that Spark can split a passenger with many pairs
+    when these are joined to them.
     """
-    days = (registered_legs(legs, passengers).where(F.col("flight_id").isNotNull())
-            .select("passenger_id", day_of("flight_date").alias("day"))
-            .where(F.col("day").isNotNull()))
-    days = _in_range(days, "day", start, end, end_inclusive)
-    return (days.groupBy("passenger_id")
-            .agg(F.array_sort(F.collect_set("day")).alias("days")))
+    blocks = (dated.groupBy("passenger_id", day_bits.day_block(F.col("day")).alias("block"))
+              .agg(F.bit_or(day_bits.day_bit(F.col("day"))).alias("bits")))
+    return stored(blocks.groupBy("passenger_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("days")), "day-sets")
 
 
 def _in_range(df: DataFrame, day_col: str, start: str | None, end: str | None,
@@ -114,16 +120,11 @@ def _in_range(df: DataFrame, day_col: str, start: str | None, end: str | None,
 
 
 def _common_days(pairs: DataFrame, days: DataFrame) -> DataFrame:
-    """Attach the sorted days on which both members of each pair flew."""
-    d1 = days.select(F.col("passenger_id").alias("passenger_1_id"),
-                     F.col("days").alias("_d1"))
-    d2 = days.select(F.col("passenger_id").alias("passenger_2_id"),
-                     F.col("days").alias("_d2"))
-    return (pairs.join(d1, "passenger_1_id", "left").join(d2, "passenger_2_id", "left")
-            .withColumn("days", F.array_sort(F.array_intersect(
-                F.coalesce("_d1", F.array().cast("array<date>")),
-                F.coalesce("_d2", F.array().cast("array<date>")))))
-            .drop("_d1", "_d2"))
+    """Attach ``common``, the blocks of days on which both members of each pair flew."""
+    one, two = (days.select(F.col("passenger_id").alias(p), F.col("days").alias(name))
+                for p, name in zip(PAIR, ("_d1", "_d2")))
+    return (pairs.join(one, PAIR[0], "left").join(two, PAIR[1], "left")
+            .withColumn("common", day_bits.common_blocks(F.col("_d1"), F.col("_d2"))).drop("_d1", "_d2"))
 
 
 def together_between(legs: DataFrame, passengers: DataFrame, start: str, end: str,
@@ -145,9 +146,12 @@ def together_between(legs: DataFrame, passengers: DataFrame, start: str, end: st
     per_flight = (dated.groupBy("passenger_id", "flight_id")
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.min("day").alias("d0"), F.max("day").alias("d1")))
-    if distinct and min_shared > 1:
-        per_flight = _with_min_flights(per_flight, min_shared)
-    joined = pair_up(per_flight, ["flight_id"])
+    if distinct and min_shared >= LEAST_FOR_OVERLAP:
+        joined = shared_flights(per_flight.drop("n"), min_shared)
+    else:
+        if distinct and min_shared > 1:
+            per_flight = _with_min_flights(per_flight, min_shared)
+        joined = pair_up(per_flight, ["flight_id"])
     if distinct:
         measures = [F.count(F.lit(1)).alias("n_flights_together"),
                     F.min(F.least("d0_1", "d0_2")).alias("first_date"),
@@ -160,12 +164,9 @@ def together_between(legs: DataFrame, passengers: DataFrame, start: str, end: st
              .where(F.col("n_flights_together") >= min_shared))
     if span == "shared_flights":
         return pairs
-    days = (dated.groupBy("passenger_id")
-            .agg(F.array_sort(F.collect_set("day")).alias("days")))
-    return (_common_days(pairs.drop("first_date", "last_date"), days)
-            .select(*PAIR, "n_flights_together",
-                    F.array_min("days").alias("first_date"),
-                    F.array_max("days").alias("last_date")))
+    return (_common_days(pairs.drop("first_date", "last_date"), day_sets(dated.select("passenger_id", "day")))
+            .select(*PAIR, "n_flights_together", day_bits.first_day(F.col("common")).alias("first_date"),
+                    day_bits.last_day(F.col("common")).alias("last_date")))
 
 
 def together_by_month(legs: DataFrame, passengers: DataFrame, min_shared: int = 3) -> DataFrame:
@@ -216,7 +217,8 @@ def shared_days(pairs: DataFrame, legs: DataFrame, passengers: DataFrame) -> Dat
     """For each pair, the sorted days on which both members flew, any flight."""
     days = passenger_days(legs, passengers)
     return (_common_days(pairs.select(*PAIR), days)
-            .select(*PAIR, "days", F.size("days").cast("int").alias("n_days")))
+            .select(*PAIR, day_bits.all_days(F.col("common")).alias("days"))
+            .select("*", F.size("days").cast("int").alias("n_days")))
 
 
 def approx_co_travellers(legs: DataFrame, passengers: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotrace import HOME_COUNTRY
-from aerotrace.functions import clean_country, day_of
+from aerotrace.functions import clean_country, day_of, trimmed
 from aerotrace.operators.register import registered
 from aerotrace.operators.sequences import ordered_prefix_sums
 
@@ -183,7 +183,7 @@ def top_longest_runs(runs: DataFrame, k: int = 100) -> DataFrame:
 def route_tokens(route: Column | str) -> Column:
     """Split at commas, trim each token, drop empty tokens; case kept."""
     col = F.col(route) if isinstance(route, str) else route
-    return F.filter(F.transform(F.split(col, ",", -1), lambda t: F.trim(t)),
+    return F.filter(F.transform(F.split(col, ",", -1), trimmed),
                     lambda t: t != "")
 
 
