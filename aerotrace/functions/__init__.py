@@ -6,6 +6,7 @@ from aerotrace.functions.columns import (
     clean_country,
     day_of,
     has_time_suffix,
+    leg_day,
     leg_route,
     null_safe_key,
     trimmed,
@@ -16,6 +17,7 @@ __all__ = [
     "clean_country",
     "day_of",
     "has_time_suffix",
+    "leg_day",
     "leg_route",
     "null_safe_key",
     "trimmed",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A calendar day written as four-digit year, month and day, e.g. 2017-04-30.
@@ -33,6 +33,11 @@ def day_of(text: Column | str) -> Column:
     return F.when(head.rlike(DAY_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
 
 
+def leg_day(legs: DataFrame) -> Column:
+    """The day of a leg: flight_day in typed tables, else what flight_date says."""
+    return F.col("flight_day") if "flight_day" in legs.columns else day_of("flight_date")
+
+
 def has_time_suffix(text: Column | str) -> Column:
     """True when a valid day is followed by more text, such as a time."""
     return day_of(text).isNotNull() & (F.length(trimmed(text)) > 10)

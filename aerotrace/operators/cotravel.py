@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotrace.functions import day_bits, day_of
+from aerotrace.functions import day_bits, day_of, leg_day
 from aerotrace.operators.overlap import PAIR, shared_flights
 from aerotrace.operators.ranking import top_k
 from aerotrace.operators.register import registered_legs
@@ -72,10 +72,12 @@ def together(legs: DataFrame, passengers: DataFrame, min_shared: int = 3,
     the pruning never changes the answer.
     """
     if distinct:
-        flights = passenger_flights(legs, passengers)
         floor = max(min_shared, min_flights or 0)
-        if floor > 1:
-            flights = _with_min_flights(flights, floor)
+        if "own_flights" in legs.columns:
+            # Bookings stored by flight: without a join by passenger they stay where they are.
+            flights = passenger_flights(legs.where(F.col("own_flights") >= floor), passengers)
+        else:
+            flights = _with_min_flights(passenger_flights(legs, passengers), floor)
         counted = (pair_up(flights, ["flight_id"]).groupBy(*PAIR)
                    .agg(F.count(F.lit(1)).alias("n_flights_together")))
     else:
@@ -119,6 +121,13 @@ def _in_range(df: DataFrame, day_col: str, start: str | None, end: str | None,
     return df
 
 
+def _in_months(legs: DataFrame, start: str, end: str) -> DataFrame:
+    """Only the partitions that can hold days of a range, where a table has them by month."""
+    if "flight_month" not in legs.columns:
+        return legs
+    return legs.where(F.col("flight_month").between(start[:7], end[:7]))
+
+
 def _common_days(pairs: DataFrame, days: DataFrame) -> DataFrame:
     """Attach ``common``, the blocks of days on which both members of each pair flew."""
     one, two = (days.select(F.col("passenger_id").alias(p), F.col("days").alias(name))
@@ -140,8 +149,8 @@ def together_between(legs: DataFrame, passengers: DataFrame, start: str, end: st
     """
     if span not in ("shared_flights", "common_days"):
         raise ValueError(f"unknown span {span!r}")
-    dated = (registered_legs(legs, passengers).where(F.col("flight_id").isNotNull())
-             .select("passenger_id", "flight_id", day_of("flight_date").alias("day")))
+    dated = (registered_legs(_in_months(legs, start, end), passengers).where(F.col("flight_id").isNotNull())
+             .select("passenger_id", "flight_id", leg_day(legs).alias("day")))
     dated = _in_range(dated.where(F.col("day").isNotNull()), "day", start, end, end_inclusive)
     per_flight = (dated.groupBy("passenger_id", "flight_id")
                   .agg(F.count(F.lit(1)).alias("n"),

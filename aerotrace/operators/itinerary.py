@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotrace import HOME_COUNTRY
-from aerotrace.functions import clean_country, day_of, trimmed
+from aerotrace.functions import clean_country, leg_day, trimmed
 from aerotrace.operators.register import registered
 from aerotrace.operators.sequences import ordered_prefix_sums
 
@@ -49,7 +49,7 @@ def booking_blocks(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUN
         "passenger_id", "flight_id",
         clean_country("origin").alias("origin"),
         clean_country("destination").alias("destination"),
-        day_of("flight_date").alias("flight_day"))
+        leg_day(legs).alias("flight_day"))
     # Repeats merge on the whole booking, which no passenger skews, before the join.
     blocks = (registered(typed.groupBy("passenger_id", *TRAVEL_ORDER)
                          .agg(F.count(F.lit(1)).alias("n")), passengers)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotrace.functions import clean_country, day_of, has_time_suffix, leg_route
+from aerotrace.functions import clean_country, day_of, has_time_suffix, leg_day, leg_route
 
 LEG_KEY = ["passenger_id", "flight_id", "origin", "destination", "flight_date"]
 
@@ -35,7 +35,7 @@ def clean_legs(legs: DataFrame) -> DataFrame:
 def flight_days(legs: DataFrame) -> DataFrame:
     """(flight_id, flight_day) for rows with a flight id, day possibly null."""
     return (legs.where(F.col("flight_id").isNotNull())
-            .select("flight_id", day_of("flight_date").alias("flight_day")))
+            .select("flight_id", leg_day(legs).alias("flight_day")))
 
 
 def distinct_flights(legs: DataFrame) -> DataFrame:

@@ -100,3 +100,11 @@ WITH RECURSIVE e AS (
 )
 SELECT country, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY country
 """
+
+PREPARED_DAYS = f"""
+WITH typed AS ({CLEAN_LEGS})
+SELECT flight_day, count(*) AS n_legs,
+       count(*) FILTER (passenger_id IN (SELECT passenger_id FROM passengers)) AS n_bookings,
+       count(DISTINCT flight_id) AS n_flights
+FROM typed GROUP BY flight_day
+"""

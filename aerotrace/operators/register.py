@@ -25,13 +25,17 @@ def clean_passengers(passengers: DataFrame) -> DataFrame:
             .select("passenger_id", "n.first_name", "n.last_name"))
 
 
-def registered(df: DataFrame, passengers: DataFrame) -> DataFrame:
+def registered(df: DataFrame, passengers: DataFrame | None) -> DataFrame:
     """Rows of ``df`` whose passenger_id is in the register, each row once.
 
+    Without a register the rows are taken to be bookings, which are joined to it.
+
     A left-semi join never multiplies rows when an id repeats in the
     register, so the ids are not made distinct first: Spark can split the
     rows of a skewed passenger only if neither side was aggregated.
     """
+    if passengers is None:
+        return df
     return df.join(passengers.select("passenger_id"), "passenger_id", "left_semi")
 
 
@@ -45,7 +49,7 @@ def passenger_name_conflicts(passengers: DataFrame) -> DataFrame:
             .where(F.col("n_names") >= 2))
 
 
-def registered_legs(legs: DataFrame, passengers: DataFrame) -> DataFrame:
+def registered_legs(legs: DataFrame, passengers: DataFrame | None) -> DataFrame:
     """Leg rows whose passenger is registered, each row once."""
     return registered(legs, passengers)
 

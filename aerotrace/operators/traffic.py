@@ -16,11 +16,16 @@ from aerotrace.operators.ranking import top_k, top_k_per_group
 from aerotrace.operators.register import clean_passengers, registered, registered_legs
 
 
-def flyer_counts(legs: DataFrame, passengers: DataFrame) -> DataFrame:
+def flyer_counts(legs: DataFrame, passengers: DataFrame | None) -> DataFrame:
     """Booking rows of every registered passenger who flew, with names.
 
     Repeated rows and rows with a null flight id count, as in the reports.
+    Without a register, ``legs`` are bookings, which carry the names.
     """
+    if passengers is None:
+        return (legs.groupBy("passenger_id")
+                .agg(F.count(F.lit(1)).alias("n_flights"), F.min(F.struct("first_name", "last_name")).alias("name"))
+                .select("passenger_id", "n_flights", "name.first_name", "name.last_name"))
     counts = legs.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("n_flights"))
     return (counts.join(clean_passengers(passengers), "passenger_id", "inner")
             .select("passenger_id", "n_flights", "first_name", "last_name"))

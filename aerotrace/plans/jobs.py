@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from aerotrace.operators import (cotravel, groups, ingest, itinerary, legs as leg_ops,
                                  plausibility, register, traffic)
-from aerotrace.plans import deliveries, reports
+from aerotrace.plans import deliveries, prepared, reports
 from aerotrace.session import scratch_path, split_skewed_joins
-from aerotrace.sources import csv_files, inbound, tables
+from aerotrace.sources import csv_files, editions, inbound, tables
 from aerotrace.storage import stored
 
 JAN_APR = ("2017-01-01", "2017-04-30", 6)
@@ -383,9 +383,9 @@ def upsert_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- report files --------------------------------------------------------
 
 def _six(spark: SparkSession, tables_dir: str, variant: str) -> DataFrame:
-    legs, passengers = _both(spark, tables_dir)
-    return reports.run_reports(legs, passengers, scratch_path(spark, f"reports-{variant}"),
-                               reports.VARIANTS[variant])
+    ready = prepared.prepare(*_both(spark, tables_dir), scratch_path(spark, "prepared"))
+    return reports.run_reports(ready.legs, None, scratch_path(spark, f"reports-{variant}"),
+                               reports.VARIANTS[variant], bookings=ready.bookings)
 
 
 def six_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,6 +400,19 @@ def six_reports_dataframe_variant(spark: SparkSession, tables_dir: str) -> DataF
     return _six(spark, tables_dir, "dataframe")
 
 
+def prepare_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store typed legs by day and bookings by flight, and count what each day holds."""
+    return prepared.rows_by_day(prepared.prepare(*_both(spark, tables_dir), scratch_path(spark, "prepared")))
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all six reports as one edition and read it as its readers do."""
+    root = scratch_path(spark, "published")
+    ready = prepared.prepare(*_both(spark, tables_dir), scratch_path(spark, "prepared"))
+    reports.publish_reports(ready.legs, None, root, bookings=ready.bookings)
+    return reports.read_lines(spark, editions.standing(spark, root))
+
+
 def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the frequent-flyer report as CSV and read it back by header name."""
     out = scratch_path(spark, "top-flyers")
