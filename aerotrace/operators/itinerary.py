@@ -35,11 +35,12 @@ def _is(country: Column, home: str) -> Column:
 
 
 def booking_blocks(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUNTRY,
-                   by_month: bool = False) -> DataFrame:
+                   by_month: bool = False, by_day: bool = False) -> DataFrame:
     """Registered bookings with identical rows merged into one block.
 
     With ``by_month`` each calendar month stands alone: passenger_id is then
     the struct (passenger_id, year, month), and bookings without a day drop.
+    With ``by_day`` it is the struct (passenger_id, flight_day).
 
     Per block: ``n`` copies, ``per_copy`` visits and ``home_per_copy`` home
     visits in one copy, and (after ordering) ``start`` visits and
@@ -60,6 +61,8 @@ def booking_blocks(legs: DataFrame, passengers: DataFrame, home: str = HOME_COUN
     if by_month:
         blocks = blocks.where(F.col("flight_day").isNotNull()).withColumn("passenger_id", F.struct(
             "passenger_id", F.year("flight_day").alias("year"), F.month("flight_day").alias("month")))
+    if by_day:
+        blocks = blocks.withColumn("passenger_id", F.struct("passenger_id", "flight_day"))
     return ordered_prefix_sums(
         blocks, "passenger_id", TRAVEL_ORDER,
         {"start": F.col("n") * F.col("per_copy"),
@@ -173,6 +176,61 @@ def longest_run(legs: DataFrame, passengers: DataFrame, measure: str = "distinct
                     F.coalesce(F.col("run"), F.lit(0)).cast("bigint").alias("longest_run")))
 
 
+# ---- stretches that can be joined ----------------------------------------
+
+#: What the longest run needs to know of a stretch of visits. ``head`` has the
+#: countries before its first home visit and ``tail`` those after its last; without
+#: a home visit both have all. ``best`` is the longest run between two home visits.
+STRETCH = "struct<home: boolean, head: array<string>, tail: array<string>, best: int>"
+
+
+def day_stretches(legs: DataFrame, passengers: DataFrame | None, home: str = HOME_COUNTRY) -> DataFrame:
+    """(passenger_id, flight_day, stretch) for every day with a booking, also a null day.
+
+    A stretch holds each country twice at most, however many visits it covers.
+    """
+    visits_ = expand_blocks(booking_blocks(legs, passengers, home, by_day=True), home)
+    at_home = F.col("country") == home
+    runs = (visits_.groupBy("passenger_id", "trip_no")
+            .agg(F.collect_set(F.when(~at_home, F.col("country"))).alias("away"), F.bool_or(at_home).alias("closed")))
+    nowhere = F.array().cast("array<string>")
+    closed = F.col("closed")
+    found = (runs.groupBy("passenger_id")
+             .agg(F.bool_or(closed).alias("home"), F.min_by("away", "trip_no").alias("head"),
+                  F.max_by(F.when(closed, nowhere).otherwise(F.col("away")), F.col("trip_no")).alias("tail"),
+                  F.coalesce(F.max(F.when(closed & (F.col("trip_no") > 0), F.size("away"))), F.lit(0)).alias("best"))
+             .select(F.col("passenger_id.passenger_id").alias("p"), F.col("passenger_id.flight_day").alias("d"),
+                     F.struct("home", "head", "tail", "best").cast(STRETCH).alias("stretch")))
+    booked = registered(legs.select("passenger_id", leg_day(legs).alias("flight_day")).distinct(), passengers)
+    empty = F.struct(F.lit(False), nowhere, nowhere, F.lit(0)).cast(STRETCH)
+    same = (F.col("passenger_id") == F.col("p")) & F.col("flight_day").eqNullSafe(F.col("d"))
+    return booked.join(found, same, "left").select("passenger_id", "flight_day", F.coalesce("stretch", empty).alias("stretch"))
+
+
+def _follow(one: Column, next_one: Column) -> Column:
+    """The stretch that two neighbouring ones make."""
+    between = F.when(one["home"] & next_one["home"], F.size(F.array_union(one["tail"], next_one["head"]))).otherwise(0)
+    return F.struct(
+        (one["home"] | next_one["home"]).alias("home"),
+        F.when(one["home"], one["head"]).otherwise(F.array_union(one["head"], next_one["head"])).alias("head"),
+        F.when(next_one["home"], next_one["tail"]).otherwise(F.array_union(one["tail"], next_one["tail"])).alias("tail"),
+        F.greatest(one["best"], next_one["best"], between).alias("best")).cast(STRETCH)
+
+
+def longest_run_of_stretches(stretches: DataFrame) -> DataFrame:
+    """Most distinct countries in one trip, from the stretches of a passenger's days.
+
+    A passenger has one stretch a day, so the list that is joined up is bounded
+    by the calendar.
+    """
+    start = F.struct(F.lit(False), F.array(), F.array(), F.lit(0)).cast(STRETCH)
+    days = F.array_sort(F.collect_list(F.struct("flight_day", "stretch")))
+    whole = F.aggregate("days", start, lambda done, day: _follow(done, day["stretch"]))
+    return (stretches.groupBy("passenger_id").agg(days.alias("days")).select("passenger_id", whole.alias("s"))
+            .select("passenger_id", F.greatest("s.best", F.size("s.head"), F.size("s.tail")).cast("bigint")
+                    .alias("longest_run")))
+
+
 def top_longest_runs(runs: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` passengers with the longest runs, ties to the lower id."""
     return runs.orderBy(F.desc("longest_run"), F.asc("passenger_id")).limit(k)
