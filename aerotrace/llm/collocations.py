@@ -27,11 +27,11 @@ from aerotrace.llm.text_batches import mixed, running_hash, span_hash, text_slic
 from aerotrace.operators.ranking import top_k_per_group
 
 UNKNOWN = "und"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BLOCK_WORDS = 1 << 18
-MOST_PHRASES = 1 << 21
+MOST_PHRASES = 1 << 19
 MOST_WORDS = MOST_IDS
-HELD_HASHES = 1 << 22
+HELD_HASHES = 1 << 21
 #: The bitmap takes 2^26 bits, 8 MB, however many texts there are.
 FILTER_BITS = 26
 RUN_ROWS = 1 << 16

@@ -59,7 +59,7 @@ class Container:
 class HatTrie:
     """Counts of phrases; ``burst`` is the most that a leaf holds if it can be parted."""
 
-    def __init__(self, burst: int = 1 << 17):
+    def __init__(self, burst: int = 1 << 15):
         self.burst = burst
         self.bounds = np.zeros(1, np.int64)
         self.leaves = [Container()]

@@ -25,7 +25,7 @@ WHITE_SIGNS = " \t\n\x0b\f\r"
 WINDOW = 5
 
 #: Signs that part the entries of a menu or a breadcrumb trail.
-MENU_SIGN = "[|»›•·>]"
+MENU_SIGNS = "|»›•·>"
 #: A sentence end, perhaps followed by closing quotes or brackets.
 ENDED = "[.!?…。！？:;][\\x22'”’»)\\]]*[\\x20\\x09-\\x0D]*$"
 #: Notices that stand on many pages and say nothing about their text.
@@ -91,14 +91,17 @@ def repeated_words(words: Column, width: int = WINDOW) -> Column:
 
 def line_fault(line: Column, limits: Limits = Limits()) -> Column:
     """Why a line is removed: menu, symbols, notice or scrap; null for good lines."""
-    words = F.regexp_count(line, F.lit(WORD))
+    # Conditions that fail for most lines and cost little come first.
     letters = F.length(F.translate(line, WHITE_SIGNS, ""))
-    menu = F.regexp_count(line, F.lit(MENU_SIGN))
+    menu, symbols = _signs(line, MENU_SIGNS), _signs(line, SYMBOLS)
     notice = F.lower(line).rlike("|".join("\\Q" + n + "\\E" for n in NOTICES))
-    return (F.when((menu >= 2) & (words <= (menu + 1) * (limits.entry_words + 1)), "menu")
-            .when(_signs(line, SYMBOLS) * 100 > letters * limits.most_symbols, "symbols")
-            .when(notice & (words <= limits.notice_words), "notice")
-            .when(~line.rlike(ENDED) & (words < limits.scrap_words), "scrap"))
+
+    def fault(words: Column) -> Column:
+        return (F.when((menu >= 2) & (words <= (menu + 1) * (limits.entry_words + 1)), "menu")
+                .when((symbols > 0) & (symbols * 100 > letters * limits.most_symbols), "symbols")
+                .when((words <= limits.notice_words) & notice, "notice")
+                .when((words < limits.scrap_words) & ~line.rlike(ENDED), "scrap"))
+    return _once(F.regexp_count(line, F.lit(WORD)), fault)
 
 
 def measured(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
