@@ -133,3 +133,19 @@ p AS (
 SELECT a.*, r.longest_run, CAST(coalesce(p.n, 0) AS BIGINT) AS n_partners
 FROM a JOIN r USING (passenger_id) LEFT JOIN p USING (passenger_id)
 """
+
+NIGHTS_BY_COUNTRY = f"""
+WITH typed AS ({CLEAN_LEGS}),
+     ends AS (SELECT DISTINCT ON (passenger_id, flight_day) passenger_id, flight_day AS day, destination AS country
+              FROM typed
+              WHERE passenger_id IN (SELECT passenger_id FROM passengers)
+                AND flight_day IS NOT NULL AND destination IS NOT NULL
+              ORDER BY passenger_id, flight_day, flight_id DESC NULLS LAST, origin DESC NULLS LAST,
+                       destination DESC NULLS LAST),
+     stays AS (SELECT *, lead(day) OVER (PARTITION BY passenger_id ORDER BY day) AS until FROM ends),
+     nights AS (SELECT passenger_id, country, unnest(generate_series(day, until - 1, INTERVAL 1 DAY)) AS night
+                FROM stays WHERE until IS NOT NULL)
+SELECT country, year(night) AS year, month(night) AS month, count(*) AS n_nights,
+       count(DISTINCT passenger_id) AS n_passengers
+FROM nights GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ operators here need no passenger register.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotrace.functions import clean_country, day_of, has_time_suffix, leg_day, leg_route
@@ -186,3 +186,37 @@ def assert_legs_valid(report: DataFrame, limits: dict[str, int]) -> None:
               if counts.get(c, 0) > limit}
     if broken:
         raise LoadCheckFailed(f"checks over their limits: {broken}")
+
+
+def month_restatements(legs: DataFrame) -> DataFrame:
+    """Each month's figures as they stood at the start of every later month of loading.
+
+    ``as_of`` is the first day after a month in which rows were loaded; rows
+    loaded before it are known. n_legs counts known rows by their own day.
+    n_flights counts flights by the earliest of their known days, so that a late
+    row can move a flight. Rows and flights without a day have a null month.
+
+    Only changes are counted: when a row became known, and when a flight came to
+    another month. They are then added up over the few dates of ``as_of``.
+    """
+    rows = legs.select("flight_id", leg_day(legs).alias("day"),
+                       F.to_date(F.add_months(F.trunc(F.to_date("loaded_at"), "month"), 1)).alias("known"))
+    # One row for each flight and date on which more of it became known.
+    steps = (rows.groupBy("flight_id", "known", "day").agg(F.count(F.lit(1)).alias("n")))
+    dates = F.array(*[F.lit(r.known) for r in rows.select("known").distinct().orderBy("known").collect()]).cast("array<date>")
+    by_flight = Window.partitionBy("flight_id").orderBy("known")
+    seen = (steps.where(F.col("flight_id").isNotNull()).groupBy("flight_id", "known").agg(F.min("day").alias("day"))
+            .withColumn("now", F.trunc(F.min("day").over(by_flight), "month"))
+            .withColumn("before", F.lag("now").over(by_flight)).withColumn("nth", F.row_number().over(by_flight)))
+    moved = (F.col("nth") == 1) | ~F.col("now").eqNullSafe(F.col("before"))
+    moves = F.array(F.struct(F.col("now").alias("month"), F.lit(1).alias("n")),
+                    F.struct(F.col("before").alias("month"), F.when(F.col("nth") > 1, -1).otherwise(0).alias("n")))
+    flights = (seen.where(moved).select("known", F.explode(moves).alias("m"))
+               .select("known", "m.month", F.col("m.n").cast("long").alias("flights"), F.lit(0).cast("long").alias("rows")))
+    changes = (steps.select("known", F.trunc("day", "month").alias("month"), F.lit(0).cast("long").alias("flights"),
+                            F.col("n").alias("rows"))
+               .unionByName(flights).groupBy("known", "month").agg(F.sum("flights").alias("flights"), F.sum("rows").alias("rows")))
+    return (changes.select("month", "flights", "rows", F.explode(F.filter(dates, lambda d: d >= F.col("known"))).alias("as_of"))
+            .groupBy("as_of", "month").agg(F.sum("flights").alias("n_flights"), F.sum("rows").alias("n_legs"))
+            .where(F.col("n_legs") > 0)
+            .select("as_of", F.year("month").alias("year"), F.month("month").alias("month"), "n_flights", "n_legs"))

@@ -108,3 +108,15 @@ SELECT flight_day, count(*) AS n_legs,
        count(DISTINCT flight_id) AS n_flights
 FROM typed GROUP BY flight_day
 """
+
+MONTH_RESTATEMENTS = f"""
+WITH typed AS (SELECT flight_id, {DAY_EXPR.format(c='flight_date')} AS day,
+                      CAST(date_trunc('month', loaded_at) + INTERVAL 1 MONTH AS DATE) AS known FROM flight_legs),
+     known AS (SELECT d.as_of, t.* FROM (SELECT DISTINCT known AS as_of FROM typed) d JOIN typed t ON t.known <= d.as_of),
+     flights AS (SELECT as_of, date_trunc('month', day) AS m, count(*) AS n
+                 FROM (SELECT as_of, flight_id, min(day) AS day FROM known WHERE flight_id IS NOT NULL GROUP BY ALL)
+                 GROUP BY ALL)
+SELECT k.as_of, year(k.m) AS year, month(k.m) AS month, coalesce(f.n, 0) AS n_flights, k.n AS n_legs
+FROM (SELECT as_of, date_trunc('month', day) AS m, count(*) AS n FROM known GROUP BY ALL) k
+LEFT JOIN flights f ON f.as_of = k.as_of AND f.m IS NOT DISTINCT FROM k.m
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrace.operators import (cotravel, groups, ingest, itinerary, legs as leg_ops,
-                                 plausibility, register, traffic)
+                                 plausibility, register, stays, traffic)
 from aerotrace.plans import deliveries, prepared, reports
 from aerotrace.session import scratch_path, split_skewed_joins
 from aerotrace.sources import csv_files, editions, inbound, tables
@@ -77,6 +77,14 @@ def validate_flight_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leg_ops.validate_flight_legs(*_both(spark, tables_dir))
 
 
+def month_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return leg_ops.month_restatements(_legs(spark, tables_dir))
+
+
+def nights_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stays.nights_by_country(*_both(spark, tables_dir))
+
+
 def countries_reachable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.countries_reachable(_legs(spark, tables_dir))
 
@@ -380,6 +388,13 @@ def upsert_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def register_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of all names that passengers were ever registered under, and return it."""
+    found = ingest.register_history(tables.read_passengers(spark, tables_dir),
+                                    inbound.parse_passenger_lines(_inbound(spark, tables_dir)))
+    return stored(found, "register-history")
+
+
 # ---- report files --------------------------------------------------------
 
 def _six(spark: SparkSession, tables_dir: str, variant: str) -> DataFrame:

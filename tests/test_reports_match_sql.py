@@ -47,6 +47,8 @@ CASES = {
     "co_traveller_counts": cotravel_sql.CO_TRAVELLER_COUNTS,
     "flight_loads": cotravel_sql.FLIGHT_LOADS,
     "shared_days": cotravel_sql.SHARED_DAYS,
+    "month_restatements": legs_sql.MONTH_RESTATEMENTS,
+    "nights_by_country": itinerary_sql.NIGHTS_BY_COUNTRY,
     "visits": itinerary_sql.VISITS,
     "trips": itinerary_sql.TRIPS,
     "first_visits": itinerary_sql.FIRST_VISITS,
