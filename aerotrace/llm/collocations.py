@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than chance, for each language.
 
-A first pass adds up hashes of words and of pairs of neighbours. It tells, in a
-bitmap of fixed size, which of them may be frequent; a phrase can only be if its
-pairs are. In the second pass every task counts the remaining words and phrases
-of its texts in a burstable trie (see ``hat_trie``). When the trie is full,
+A first pass adds up hashes of words and of pairs of neighbours, a second one those
+of three words whose pairs are frequent. They tell, in a bitmap of fixed size,
+which phrases may be frequent. In the last pass every task counts these words and
+phrases in its texts in a burstable trie (see ``hat_trie``). When the trie is full,
 whole subtrees leave it as runs of counts in the order of their words. Runs are
 dealt out by language and first two words, so that equal phrases meet, and
 their counts are added up. Clashes of hashes only let more phrases be counted.
@@ -57,6 +57,9 @@ class _Words:
     def pairs(self) -> np.ndarray:
         return mixed(self.hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[1:])
 
+    def triples(self) -> np.ndarray:
+        return mixed(self.pairs()[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[2:])
+
 
 def _words(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> _Words:
     solid = ~GAPS[data]
@@ -78,8 +81,11 @@ def _words(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> _Wor
                   mixed(span_hash(running_hash(letters), edges[:-1], edges[1:]) ^ salts[of]), piece[1:] == piece[:-1])
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of words and pairs with their counts, added up over some millions."""
+def _hashed(batches: Iterator[pa.RecordBatch], pairs: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Hashes of words and pairs with their counts, added up over some millions.
+
+    Given the bitmap of frequent pairs, those of three words that may be frequent.
+    """
     held: list[np.ndarray] = []
 
     def counted() -> pa.RecordBatch:
@@ -89,8 +95,11 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch, data, offsets in text_slices(batches, limit=SLICE_BYTES):
         words = _words(batch, data, offsets)
-        if len(words.spelt):
+        if len(words.spelt) and pairs is None:
             held += [words.hashes, words.pairs()[words.joined]]
+        elif len(words.spelt):
+            good = words.joined & _has(pairs, words.pairs())
+            held.append(words.triples()[good[:-1] & good[1:]])
         if sum(map(len, held)) > HELD_HASHES:
             yield counted()
     if held:
@@ -98,9 +107,15 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap that has the bits of all words and pairs found ``least`` times, and few others."""
+    """A bitmap that has the bits of all words and phrases found ``least`` times, and few others."""
+    pairs = _bitmap(texts.mapInArrow(_hashed, "hash long, n long"), least)
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+    return pairs | _bitmap(texts.mapInArrow(lambda batches: _hashed(batches, shared.value), "hash long, n long"), least)
+
+
+def _bitmap(hashes: DataFrame, least: int) -> np.ndarray:
     cell = F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = (texts.mapInArrow(_hashed, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    bits = (hashes.groupBy("hash").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= least).groupBy(F.shiftright(cell, 6).alias("at"))
             .agg(F.expr("bit_or(shiftleft(1L, CAST(hash & 63 AS INT)))").alias("bits")).toArrow())
     out = np.zeros(1 << FILTER_BITS - 6, np.int64)
@@ -131,6 +146,8 @@ class _Counter:
         good = _has(self.bits, words.hashes)
         pair = np.append(words.joined & good[:-1] & good[1:], False)
         pair[:-1] &= _has(self.bits, words.pairs())
+        triple = np.zeros(len(pair), bool)
+        triple[:-2] = pair[:-2] & pair[1:-1] & _has(self.bits, words.triples())
         for at in range(0, len(code), BLOCK_WORDS):
             part = slice(at, at + BLOCK_WORDS + 2)
             own = min(BLOCK_WORDS, len(code) - at)
@@ -144,7 +161,7 @@ class _Counter:
             ids = np.zeros(len(code[part]) + 2, np.int64)
             ids[:-2][good[part]] = known[which]
             first = np.flatnonzero(pair[part][:own])
-            second = first[np.append(pair[part], False)[first + 1]]
+            second = np.flatnonzero(triple[part][:own])
             one = ids[:own] << 2 * ID_BITS
             two = one | ids[1:own + 1] << ID_BITS
             self.trie.add(np.concatenate((one[good[part][:own]], two[first], two[second] | ids[second + 2])))
