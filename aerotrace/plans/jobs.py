@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.operators import (cotravel, groups, ingest, itinerary, legs as leg_ops,
+from aerotrace.operators import (cotravel, forecast, groups, ingest, itinerary, legs as leg_ops,
                                  plausibility, register, stays, traffic)
 from aerotrace.plans import deliveries, prepared, reports
 from aerotrace.session import scratch_path, split_skewed_joins
@@ -124,6 +124,11 @@ def top_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.frequent_flyers(*_both(spark, tables_dir), k=100)
 
 
+def flyer_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights expected of each passenger from August to December 2017, from what was known before."""
+    return forecast.expected_flights(*_both(spark, tables_dir), "2017-08-01", "2017-12-31")
+
+
 def approx_top_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.approx_top_flyers(*_both(spark, tables_dir))
 
@@ -337,6 +342,18 @@ def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       scratch_path(spark, "load"))
 
 
+def withdraw_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all delivered files, then withdraw the last leg file and the last passenger file that had a valid row."""
+    lines, (legs, passengers) = _inbound(spark, tables_dir), _both(spark, tables_dir)
+    out = scratch_path(spark, "withdraw")
+    deliveries.load_deliveries(lines, legs, passengers, f"{out}/loaded")
+    valid = [inbound.parse_leg_lines(lines), inbound.parse_passenger_lines(lines)]
+    last = [lines.join(rows.select("file_name"), "file_name", "left_semi")
+            .agg(F.max(F.struct("received_at", "file_name")).alias("last")).first().last for rows in valid]
+    return deliveries.withdraw_files(lines, legs, passengers, [row.file_name for row in last if row],
+                                     f"{out}/loaded", f"{out}/left")
+
+
 def reports_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report lines that the delivery adds, removes or changes."""
     legs, passengers = _both(spark, tables_dir)

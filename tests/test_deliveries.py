@@ -78,3 +78,35 @@ def test_monthly_trips_equal_a_walk_through_each_month(spark, sf_odd, three):
         want |= {(*key, no): (len(v), len(set(v))) for no, v in trips.items()}
     got = {tuple(r)[:4]: tuple(r)[4:] for r in jobs.trips_by_passenger_month(spark, sf_odd).collect()}
     assert got == want
+
+
+def _same(a, b):
+    return Counter(tuple(r) for r in a.collect()) == Counter(tuple(r) for r in b.collect())
+
+
+def test_withdrawn_files_leave_what_a_load_without_them_gives(spark, three, tmp_path):
+    lines, legs, people = three
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    files = names[::3] + [name for name in names if name.startswith("passengers")][-1:]
+    everything, without, left, again = (str(tmp_path / n) for n in ("all", "without", "left", "again"))
+    deliveries.load_deliveries(lines, legs, people, everything)
+    deliveries.load_deliveries(lines.where(~F.col("file_name").isin(files)), legs, people, without)
+    changes = deliveries.withdraw_files(lines, legs, people, files, everything, left).collect()
+    kinds = Counter(r.change for r in changes)
+    assert set(kinds) == {"leg removed", "passenger removed", "names restored"}
+    for table in ("flight_legs", "passengers"):
+        assert _same(spark.read.parquet(f"{left}/{table}"), spark.read.parquet(f"{without}/{table}"))
+    loaded, kept = (spark.read.parquet(f"{d}/flight_legs").count() for d in (everything, left))
+    assert kinds["leg removed"] == loaded - kept
+    assert deliveries.withdraw_files(lines, legs, people, files, left, again).isEmpty()
+    # Loading all lines once more brings the withdrawn ones back.
+    deliveries.load_deliveries(lines, *[spark.read.parquet(f"{left}/{t}") for t in ("flight_legs", "passengers")], again)
+    for table in ("flight_legs", "passengers"):
+        assert _same(spark.read.parquet(f"{again}/{table}"), spark.read.parquet(f"{everything}/{table}"))
+
+
+def test_the_last_files_are_withdrawn(spark, sf_odd):
+    rows = jobs.withdraw_deliveries(spark, sf_odd)
+    assert rows.columns == ["change", "passenger_id", "flight_id", "origin", "destination", "flight_day",
+                            "first_name", "last_name"]
+    assert {r.change for r in rows.collect()} >= {"leg removed"}
