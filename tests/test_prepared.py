@@ -56,6 +56,16 @@ def test_pairs_join_without_a_shuffle_and_ranges_read_their_partitions(spark, re
     assert "PartitionFilters: [isnotnull(flight_month" in months
 
 
+@pytest.mark.parametrize("variant", ["default", "loop"])
+def test_reports_form_no_pairs_that_met_once(spark, ready, monkeypatch, variant):
+    def every_pair(*args):
+        raise AssertionError("all pairs were formed")
+    monkeypatch.setattr(cotravel, "pair_up", every_pair)
+    frames = reports.report_frames(ready.legs, None, reports.VARIANTS[variant], ready.bookings)
+    assert frames["flights-together"][0].count() == cotravel.together(
+        small_legs(spark), small_passengers(spark), min_flights=reports.VARIANTS[variant].min_flights).count()
+
+
 def test_rerun_replaces_both_tables(spark, tmp_path):
     legs, passengers = small_legs(spark), small_passengers(spark)
     assert prepared.opened(spark, str(tmp_path)) is None
