@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotrace.operators import cotravel, groups, register
-from aerotrace.session import split_skewed_joins
+from aerotrace.session import keep_tasks_small, split_skewed_joins
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -69,3 +69,19 @@ def test_long_chain_is_one_group(spark):
     chain = spark.range(300).select(F.col("id").alias("passenger_1_id"), (F.col("id") + 1).alias("passenger_2_id"))
     sizes = groups.travel_group_sizes(chain).collect()
     assert [tuple(r) for r in sizes] == [(0, 301, 300)]
+
+
+def test_tasks_stay_small_with_few_shuffle_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    keep_tasks_small(session)
+    counts = session.range(3_000_000).groupBy("id").count()
+    tasks = counts.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] < 1_000_000
+
+
+def test_partition_sizes_of_a_session_are_kept(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    keep_tasks_small(session)
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32k"
