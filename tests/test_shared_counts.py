@@ -72,3 +72,16 @@ def test_who_shares_one_flight_never_meets(size):
     table = pa.Table.from_pydict(dict(zip(("first", "passenger_id", "within", "later"), map(list, zip(*rows)))))
     met = [tuple(r.values()) for b in overlap._meetings(iter(table.to_batches(max_chunksize=size))) for r in b.to_pylist()]
     assert met == [(7, 8, 0)] * 3
+
+
+def test_meetings_add_up_over_arrivals(spark, most_in_twos):
+    rows = sorted(made_up_flights(), key=lambda r: (r[0] * 7 + r[1] * 13) % 101)
+    parts = [rows[:len(rows) // 2], rows[len(rows) // 2:-3], rows[-3:]]
+    total: Counter = Counter()
+    for i, fresh in enumerate(parts):
+        earlier, new = (spark.createDataFrame(r, "passenger_id long, flight_id long") for r in (sum(parts[:i], []), fresh))
+        for r in overlap.new_meetings(earlier, new).collect():
+            assert r.meetings > 0
+            total[r.passenger_1_id, r.passenger_2_id] += r.meetings
+    # Pairs with a single flight in common have no row at all.
+    assert total == {pair: n * (n - 1) // 2 for pair, n in all_pairs(rows).items() if n > 1}
