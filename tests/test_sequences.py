@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aerotrace.operators.sequences import ordered_prefix_sums
+from aerotrace.operators.sequences import in_ranges, ordered_prefix_sums
 
 
 def test_hot_key_spans_ranges_and_totals_match_a_window(spark):
@@ -32,3 +32,21 @@ def test_nulls_sort_first_in_order(spark):
     df = spark.createDataFrame([(1, None, 1), (1, 2, 1), (1, 1, 1)], "k BIGINT, o BIGINT, w BIGINT")
     got = {r.o: r.s for r in ordered_prefix_sums(df, "k", ["o"], {"s": "w"}).collect()}
     assert got == {None: 0, 1: 1, 2: 2}
+
+
+def test_larger_tables_get_more_ranges(spark):
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "100",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        few, many = (in_ranges(spark.range(n).select(F.lit(1).alias("k"), F.xxhash64("id").alias("o")), "k", ["o"])
+                     .groupBy("_range").agg(F.count(F.lit(1)).alias("n"), F.min("o").alias("low"), F.max("o").alias("high"))
+                     .orderBy("_range").collect() for n in (10_000, 100_000))
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    assert len(many) > 4 * len(few)
+    assert max(r.n for r in many) < 2 * max(r.n for r in few)
+    assert all(a.high < b.low for a, b in zip(many, many[1:]))
