@@ -7,10 +7,12 @@ import io
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from aerotrace.operators import cotravel, legs_sql
+from aerotrace.operators import cotravel, legs_sql, register
 from aerotrace.plans import jobs, prepared, reports
 from aerotrace.sources import csv_files, editions
+from aerotrace.storage import stored
 from tests.fixtures import small_legs, small_passengers
 from tests.oracle import assert_same, duck
 
@@ -66,6 +68,22 @@ def test_reports_form_no_pairs_that_met_once(spark, ready, monkeypatch, variant)
         small_legs(spark), small_passengers(spark), min_flights=reports.VARIANTS[variant].min_flights).count()
 
 
+def test_legs_are_stored_only_in_the_two_tables(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def counted(df, purpose):
+        sizes.append(df.count())
+        return stored(df, purpose)
+    for module in (register, prepared):
+        monkeypatch.setattr(module, "stored", counted, raising=False)
+    legs, passengers = small_legs(spark), small_passengers(spark)
+    found = prepared.prepare(legs, passengers, str(tmp_path), buckets=2)
+    assert sizes and max(sizes) <= passengers.count()
+    own = {r.passenger_id: r.own_flights for r in found.bookings.collect()}
+    assert own == {r.passenger_id: r.n for r in found.bookings.groupBy("passenger_id")
+                   .agg(F.count_distinct("flight_id").alias("n")).collect()}
+
+
 def test_rerun_replaces_both_tables(spark, tmp_path):
     legs, passengers = small_legs(spark), small_passengers(spark)
     assert prepared.opened(spark, str(tmp_path)) is None
