@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from aerotrace.operators import cotravel, overlap
+from tests.fixtures import small_legs, small_passengers
 from tests.test_overlap import made_up_flights
 
 
@@ -85,3 +86,14 @@ def test_meetings_add_up_over_arrivals(spark, most_in_twos):
             total[r.passenger_1_id, r.passenger_2_id] += r.meetings
     # Pairs with a single flight in common have no row at all.
     assert total == {pair: n * (n - 1) // 2 for pair, n in all_pairs(rows).items() if n > 1}
+
+
+def test_the_activity_filter_reads_the_legs_once(spark):
+    legs, read = small_legs(spark), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+    pairs = cotravel.together(spark.createDataFrame(legs.rdd.map(counted), legs.schema), small_passengers(spark), min_flights=4)
+    assert found(pairs) == {(1, 4): 5, (1, 3): 3, (3, 4): 3}
+    assert read.value == legs.count()
