@@ -80,6 +80,16 @@ def test_tasks_stay_small_with_few_shuffle_partitions(spark):
     assert tasks.agg(F.max("n")).first()[0] < 1_000_000
 
 
+def test_tasks_that_read_a_large_file_stay_small(spark, tmp_path):
+    (spark.range(4_000_000).select(F.xxhash64("id").alias("n")).coalesce(1)
+     .write.option("parquet.block.size", 1 << 20).parquet(f"{tmp_path}/large"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    keep_tasks_small(session)
+    tasks = session.read.parquet(f"{tmp_path}/large").groupBy(F.spark_partition_id().alias("task")).count()
+    assert tasks.agg(F.max("count")).first()[0] < 3_000_000
+
+
 def test_partition_sizes_of_a_session_are_kept(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
